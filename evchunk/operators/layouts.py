@@ -113,14 +113,16 @@ def assemble_long(records: DataFrame, names: Sequence[str]) -> DataFrame:
     One shuffle keyed by chunk.  Each column's payload is the ``max_by`` over
     the chunk's records of that name, ordered by (written_at, record_id); a
     column with no record is null.  Only records of the named columns enter.
+    Records without ``written_at`` and ``record_id`` (a freshly melted chunk
+    set, one record per name) need no ordering.
     """
     rec = select_columns(records, names)
+    versioned = all(c in records.columns for c in CURRENT_ORDER)
+    order = current_order() if versioned else F.lit(0)
     aggs = []
     for name in names:
         mine = F.col("column") == name
-        aggs.append(
-            F.max_by(F.when(mine, F.col("data")), F.when(mine, current_order())).alias(name)
-        )
+        aggs.append(F.max_by(F.when(mine, F.col("data")), F.when(mine, order)).alias(name))
     return rec.groupBy(*CHUNK_KEY).agg(*aggs)
 
 

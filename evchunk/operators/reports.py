@@ -32,36 +32,38 @@ def measure_columns(store: DataFrame) -> list[tuple[str, bool]]:
     return out
 
 
-def _melt(wide: DataFrame, keys: Sequence[str], names: Sequence[str], fields: dict) -> DataFrame:
-    """Turn per-column aggregate columns ``<field>__<name>`` into rows (a generator, no shuffle)."""
+def _stacked(store: DataFrame, cols: Sequence[tuple[str, bool]]) -> DataFrame:
+    """One row per (event, column): dataset, column, value in double, is_float.
+
+    A generator over the selected columns; each task's partial aggregation then
+    collapses these rows to one per (dataset, column) before any shuffle.
+    """
     entries = F.array(
         *[
             F.struct(
                 F.lit(name).alias("column"),
-                *[F.col(f"{field}__{i}").cast(dtype).alias(field) for field, dtype in fields.items()],
+                F.col(f"`{name}`").cast("double").alias("v"),
+                F.lit(is_float).alias("is_float"),
             )
-            for i, name in enumerate(names)
+            for name, is_float in cols
         ]
     )
-    return wide.select(*keys, F.inline(entries))
+    return store.select("dataset", F.inline(entries))
 
 
 def column_quality_report(store: DataFrame) -> DataFrame:
     """Per dataset and numeric event column: rows, nulls, NaN and -999 sentinels."""
-    cols = measure_columns(store)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, (name, is_float) in enumerate(cols):
-        c = F.col(name)
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n_null__{i}"))
-        nan = F.count(F.when(F.isnan(c), 1)) if is_float else F.lit(0)
-        aggs.append(nan.alias(f"n_nan__{i}"))
-        aggs.append(F.count(F.when(c == SENTINEL, 1)).alias(f"n_sentinel__{i}"))
-    wide = store.groupBy("dataset").agg(*aggs)
-    long = _melt(
-        wide, ["dataset", "n_rows"], [n for n, _ in cols],
-        {"n_null": "bigint", "n_nan": "bigint", "n_sentinel": "bigint"},
+    v = F.col("v")
+    return (
+        _stacked(store, measure_columns(store))
+        .groupBy("dataset", "column")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.when(v.isNull(), 1)).alias("n_null"),
+            F.count(F.when(F.col("is_float") & F.isnan(v), 1)).alias("n_nan"),
+            F.count(F.when(v == SENTINEL, 1)).alias("n_sentinel"),
+        )
     )
-    return long.select("dataset", "column", "n_rows", "n_null", "n_nan", "n_sentinel")
 
 
 def column_summary(store: DataFrame) -> DataFrame:
@@ -69,41 +71,37 @@ def column_summary(store: DataFrame) -> DataFrame:
 
     Valid means not null, not NaN and not the -999 sentinel.
     """
-    cols = [n for n, is_float in measure_columns(store) if is_float]
-    aggs = []
-    for i, name in enumerate(cols):
-        c = F.col(name).cast("double")
-        valid = F.when(c.isNotNull() & ~F.isnan(c) & (c != SENTINEL), c)
-        aggs += [
-            F.count(valid).alias(f"n_valid__{i}"),
-            F.min(valid).alias(f"min_value__{i}"),
-            F.max(valid).alias(f"max_value__{i}"),
-            F.avg(valid).alias(f"mean_value__{i}"),
-            F.stddev_samp(valid).alias(f"stddev_value__{i}"),
-        ]
-    wide = store.groupBy("dataset").agg(*aggs)
-    return _melt(
-        wide, ["dataset"], cols,
-        {
-            "n_valid": "bigint", "min_value": "double", "max_value": "double",
-            "mean_value": "double", "stddev_value": "double",
-        },
+    cols = [(n, True) for n, is_float in measure_columns(store) if is_float]
+    v = F.col("v")
+    valid = F.when(v.isNotNull() & ~F.isnan(v) & (v != SENTINEL), v)
+    return (
+        _stacked(store, cols)
+        .groupBy("dataset", "column")
+        .agg(
+            F.count(valid).alias("n_valid"),
+            F.min(valid).alias("min_value"),
+            F.max(valid).alias("max_value"),
+            F.avg(valid).alias("mean_value"),
+            F.stddev_samp(valid).alias("stddev_value"),
+        )
     )
 
 
 def trigger_bit_counts(store: DataFrame, mask: str = "triggerBits") -> DataFrame:
-    """Per dataset and bit 0..63 of the unsigned mask: events with the bit set (only non-zero)."""
+    """Per dataset and bit 0..63 of the unsigned mask: events with the bit set (only non-zero).
+
+    Each event emits only the bits it has set; the counts are a partial
+    aggregation keyed by (dataset, bit).
+    """
     signed = unsigned_to_signed(mask)
-    keyed = store.select("dataset", signed.alias("_m"))
-    aggs = [
-        F.count(F.when(F.shiftrightunsigned("_m", b).bitwiseAND(F.lit(1)) == 1, 1)).alias(f"n_set__{b}")
-        for b in range(64)
-    ]
-    wide = keyed.groupBy("dataset").agg(*aggs)
-    entries = F.array(
-        *[F.struct(F.lit(b).alias("bit"), F.col(f"n_set__{b}").alias("n_set")) for b in range(64)]
+    bits = F.expr("filter(sequence(0, 63), b -> (shiftrightunsigned(_m, b) & 1) = 1)")
+    return (
+        store.select("dataset", signed.alias("_m"))
+        .where(F.col("_m").isNotNull())
+        .select("dataset", F.explode(bits).alias("bit"))
+        .groupBy("dataset", "bit")
+        .agg(F.count(F.lit(1)).alias("n_set"))
     )
-    return wide.select("dataset", F.inline(entries)).where(F.col("n_set") > 0)
 
 
 # Data streams in the order a repeated event is kept from.

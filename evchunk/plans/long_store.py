@@ -21,7 +21,9 @@ from evchunk.operators.schema import expand_struct, flatten_nested
 from evchunk.sources.store import append_table, replace_table, save_result, scan_store
 from evchunk.sources.tables import read_table
 
-LONG_PARTITIONS = ("dataset", "column")
+# The long store is partitioned by dataset; within files records are sorted by
+# column, so a filter on column names skips row groups by their statistics.
+LONG_PARTITIONS = ("dataset",)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,7 +287,7 @@ def quarantine_bad_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- append
 def write_long_store(records: DataFrame, path: str) -> str:
     """Write long records as a store partitioned by dataset and column."""
-    return replace_table(records, path, partition_by=LONG_PARTITIONS)
+    return replace_table(records.sortWithinPartitions("column", "chunkindex"), path, partition_by=LONG_PARTITIONS)
 
 
 def scan_long_store(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:

@@ -40,6 +40,39 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def stage_table(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+) -> str:
+    """Write ``df`` beside ``path`` (not yet visible there); return the staging path."""
+    stage = f"{path.rstrip('/')}.stage-{uuid.uuid4().hex[:12]}"
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(stage)
+    return stage
+
+
+def swap_in(spark: SparkSession, stage: str, path: str) -> str:
+    """Make a complete staged table visible at ``path``, replacing what was there."""
+    path = path.rstrip("/")
+    old = f"{path}.old-{uuid.uuid4().hex[:12]}"
+    had_old = path_exists(spark, path)
+    if had_old:
+        _rename(spark, path, old)
+    _rename(spark, stage, path)
+    if had_old:
+        _delete_own(spark, old)
+    return path
+
+
+def discard_stage(spark: SparkSession, stage: str) -> None:
+    """Remove a staging folder written by :func:`stage_table` in this run."""
+    _delete_own(spark, stage)
+
+
 def replace_table(
     df: DataFrame,
     path: str,
