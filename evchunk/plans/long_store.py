@@ -342,3 +342,141 @@ def append_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
     write_long_store(records, store_path)
     return append_derived_records(spark, store_path, scratch_path(spark, "append-skipped"))
+
+
+# --- SQL (DuckDB) stating what the jobs above return, over the same tables ---
+
+CURRENT_RECORDS_CTE = """
+WITH cur AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY dataset, chunkindex, "column"
+                                     ORDER BY written_at DESC, record_id DESC) AS k,
+               count(*) OVER (PARTITION BY dataset, chunkindex, "column") AS n_records
+        FROM column_records) WHERE k = 1
+)
+"""
+
+SELECT_COLUMNS_SQL = """
+SELECT record_id, dataset, chunkindex, "column", data.size AS size FROM column_records
+WHERE "column" IN ('AK8Puppijet0_pt', 'nphoLoose')
+"""
+
+EXPAND_STRUCT_SQL = """
+SELECT record_id, dataset, chunkindex, "column", data.size AS size, data.dtype AS dtype FROM column_records
+"""
+
+LATEST_COLUMN_RECORDS_SQL = CURRENT_RECORDS_CTE + """
+SELECT dataset, chunkindex, "column", record_id, written_at, data.size AS size, n_records FROM cur
+"""
+
+DUPLICATE_RECORD_REPORT_SQL = """
+SELECT dataset, chunkindex, "column", count(*) AS n_records, count(DISTINCT data) AS n_distinct,
+       min(written_at) AS first_written, max(written_at) AS last_written
+FROM column_records GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+CHUNK_COMPLETENESS_SQL = """
+WITH chunks AS (SELECT DISTINCT dataset, chunkindex FROM column_records),
+expected AS (SELECT unnest(['AK8Puppijet0_pt', 'AK8Puppijet0_msd', 'AK8Puppijet0_eta', 'AK8Puppijet0_N2sdb1',
+    'AK8Puppijet0_deepdoubleb', 'AK4Puppijet1_dPhi08', 'pfmet', 'scale1fb', 'nphoLoose',
+    'nAK4PuppijetsPt30', 'passJson', 'triggerBits']) AS missing_column)
+SELECT c.dataset, c.chunkindex, e.missing_column FROM chunks c, expected e
+WHERE NOT EXISTS (SELECT 1 FROM column_records r WHERE r.dataset = c.dataset AND r.chunkindex = c.chunkindex
+                  AND r."column" = e.missing_column)
+"""
+
+STORE_INVENTORY_SQL = CURRENT_RECORDS_CTE + """
+, ev AS (SELECT dataset, sum(n) AS n_events FROM (
+    SELECT dataset, chunkindex, max(data.size) AS n FROM cur GROUP BY 1, 2) GROUP BY 1)
+SELECT r.dataset, count(DISTINCT r.chunkindex) AS n_chunks, count(*) AS n_records,
+       count(DISTINCT r."column") AS n_columns, CAST(any_value(ev.n_events) AS BIGINT) AS n_events,
+       min(r.written_at) AS first_written, max(r.written_at) AS last_written
+FROM column_records r JOIN ev USING (dataset) GROUP BY r.dataset
+"""
+
+CHECK_REQUESTED_COLUMNS_SQL = """
+WITH chunks AS (SELECT dataset, count(DISTINCT chunkindex) AS n_chunks FROM column_records GROUP BY 1),
+names AS (SELECT unnest(['AK8Puppijet0_pt', 'AK8Puppijet0_msd', 'nphoLoose', 'derived', 'AK8Puppijet0_pt_JESUp']) AS name),
+w AS (SELECT dataset, "column" AS name, count(DISTINCT chunkindex) AS n_with FROM column_records GROUP BY 1, 2)
+SELECT c.dataset, n.name, c.n_chunks, coalesce(w.n_with, 0) AS n_with,
+       CASE WHEN coalesce(w.n_with, 0) = c.n_chunks THEN 'complete' WHEN coalesce(w.n_with, 0) = 0 THEN 'absent'
+            ELSE 'partial' END AS status
+FROM chunks c CROSS JOIN names n LEFT JOIN w ON w.dataset = c.dataset AND w.name = n.name
+"""
+
+CHECK_CHUNK_SIZES_SQL = CURRENT_RECORDS_CTE + """
+SELECT dataset, chunkindex, count(*) AS n_columns,
+       least(min(data.size), min(len(coalesce(data.doubles, data.longs)))) AS min_size,
+       greatest(max(data.size), max(len(coalesce(data.doubles, data.longs)))) AS max_size,
+       least(min(data.size), min(len(coalesce(data.doubles, data.longs))))
+         = greatest(max(data.size), max(len(coalesce(data.doubles, data.longs)))) AS consistent
+FROM cur GROUP BY 1, 2
+"""
+
+_GOOD_CHUNKS = """
+, sel AS (SELECT * FROM cur WHERE "column" IN ({names})),
+good AS (
+    SELECT dataset, chunkindex FROM sel GROUP BY 1, 2
+    HAVING count(*) = {n}
+       AND min(data.size) = max(data.size)
+       AND min(len(coalesce(data.doubles, data.longs))) = max(len(coalesce(data.doubles, data.longs)))
+       AND min(data.size) = min(len(coalesce(data.doubles, data.longs)))
+)
+"""
+
+PIVOT_COLUMNS_SQL = CURRENT_RECORDS_CTE + _GOOD_CHUNKS.format(
+    names="'AK8Puppijet0_pt', 'AK8Puppijet0_msd', 'nphoLoose', 'triggerBits'", n=4
+) + """
+, vals AS (
+    SELECT s.dataset, s.chunkindex, s."column", coalesce(s.data.doubles, list_transform(s.data.longs, lambda x: CAST(x AS DOUBLE))) AS d,
+           s.data.longs AS l
+    FROM sel s JOIN good USING (dataset, chunkindex)
+), pt AS (SELECT dataset, chunkindex, d FROM vals WHERE "column" = 'AK8Puppijet0_pt'),
+   ms AS (SELECT dataset, chunkindex, d FROM vals WHERE "column" = 'AK8Puppijet0_msd'),
+   np AS (SELECT dataset, chunkindex, l FROM vals WHERE "column" = 'nphoLoose'),
+   tb AS (SELECT dataset, chunkindex, l FROM vals WHERE "column" = 'triggerBits'),
+   idx AS (SELECT dataset, chunkindex, unnest(range(len(d))) AS i FROM pt)
+SELECT idx.dataset, idx.chunkindex, CAST(idx.i AS INTEGER) AS entry,
+       CAST(pt.d[idx.i + 1] AS FLOAT) AS AK8Puppijet0_pt, CAST(ms.d[idx.i + 1] AS FLOAT) AS AK8Puppijet0_msd,
+       CAST(np.l[idx.i + 1] AS INTEGER) AS nphoLoose,
+       CAST(CASE WHEN tb.l[idx.i + 1] < 0 THEN CAST(tb.l[idx.i + 1] AS HUGEINT) + 18446744073709551616
+                 ELSE tb.l[idx.i + 1] END AS DECIMAL(20, 0)) AS triggerBits
+FROM idx JOIN pt USING (dataset, chunkindex) JOIN ms USING (dataset, chunkindex)
+     JOIN np USING (dataset, chunkindex) JOIN tb USING (dataset, chunkindex)
+"""
+
+_LONG_ANALYSIS = CURRENT_RECORDS_CTE + _GOOD_CHUNKS.format(
+    names="'AK8Puppijet0_pt', 'AK8Puppijet0_msd', 'scale1fb', 'passJson'", n=4
+) + """
+, vals AS (
+    SELECT s.dataset, s.chunkindex, s."column",
+           coalesce(s.data.doubles, list_transform(s.data.longs, lambda x: CAST(x AS DOUBLE))) AS d
+    FROM sel s JOIN good USING (dataset, chunkindex)
+), ev AS (
+    SELECT p.dataset, p.d[i + 1] AS pt, m.d[i + 1] AS x, w.d[i + 1] AS w, j.d[i + 1] AS pj
+    FROM (SELECT dataset, chunkindex, d, unnest(range(len(d))) AS i FROM vals WHERE "column" = 'AK8Puppijet0_pt') p
+    JOIN (SELECT dataset, chunkindex, d FROM vals WHERE "column" = 'AK8Puppijet0_msd') m USING (dataset, chunkindex)
+    JOIN (SELECT dataset, chunkindex, d FROM vals WHERE "column" = 'scale1fb') w USING (dataset, chunkindex)
+    JOIN (SELECT dataset, chunkindex, d FROM vals WHERE "column" = 'passJson') j USING (dataset, chunkindex)
+)
+SELECT dataset,
+       CAST(CASE WHEN x < 0 THEN 0 WHEN x >= 200 THEN 21 ELSE floor(x / 10) + 1 END AS BIGINT) AS bin,
+       count(*) AS n, sum(w) AS sumw, sum(w * w) AS sumw2
+FROM ev WHERE pj = 1 AND pt >= 450 AND NOT isnan(pt) AND x IS NOT NULL AND NOT isnan(x)
+GROUP BY 1, 2
+"""
+
+QUARANTINE_BAD_CHUNKS_SQL = _LONG_ANALYSIS
+# When every chunk is consistent the guarded job returns the same rows.
+LONG_RECORD_ANALYSIS_SQL = _LONG_ANALYSIS
+
+APPEND_COLUMNS_SQL = CURRENT_RECORDS_CTE + _GOOD_CHUNKS.format(
+    names="'AK4Puppijet1_dPhi08', 'nphoLoose'", n=2
+) + """
+, a AS (SELECT dataset, chunkindex, coalesce(data.doubles, list_transform(data.longs, lambda x: CAST(x AS DOUBLE))) AS d
+        FROM sel JOIN good USING (dataset, chunkindex) WHERE "column" = 'AK4Puppijet1_dPhi08'),
+  b AS (SELECT dataset, chunkindex, coalesce(data.doubles, list_transform(data.longs, lambda x: CAST(x AS DOUBLE))) AS d
+        FROM sel JOIN good USING (dataset, chunkindex) WHERE "column" = 'nphoLoose')
+SELECT a.dataset, a.chunkindex, CAST(i AS INTEGER) AS entry, a.d[i + 1] + b.d[i + 1] AS derived
+FROM (SELECT *, unnest(range(len(d))) AS i FROM a) a JOIN b USING (dataset, chunkindex)
+"""

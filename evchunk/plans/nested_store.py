@@ -223,3 +223,68 @@ def derive_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store_path = scratch_path(spark, "nested-store")
     write_nested_store(_docs(spark, tables_dir), store_path)
     return derive_append(spark, store_path, scratch_path(spark, "derive-skipped"))
+
+
+# --- SQL (DuckDB) stating what the jobs above return, over the same tables ---
+
+MERGED_ENTRIES_CTE = """
+WITH entries AS (
+    SELECT dataset, chunkindex, written_at, unnest(map_entries(columns)) AS e FROM chunk_docs
+), merged AS (
+    SELECT dataset, chunkindex, e.key AS name, e.value AS data, written_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY dataset, chunkindex, e.key ORDER BY written_at DESC) AS k
+        FROM entries) WHERE k = 1
+)
+"""
+
+FILTER_HAS_COLUMN_SQL = """
+SELECT dataset, chunkindex, written_at, CAST(cardinality(columns) AS INTEGER) AS n_keys,
+       map_contains(columns, 'AK4Puppijet1_dPhi08') AS has_dphi, map_contains(columns, 'nphoLoose') AS has_npho
+FROM chunk_docs
+WHERE map_contains(columns, 'AK4Puppijet1_dPhi08') OR map_contains(columns, 'nphoLoose')
+"""
+
+LIST_COLUMNS_SQL = """
+SELECT DISTINCT dataset, chunkindex, unnest(map_keys(columns)) AS "column" FROM chunk_docs
+"""
+
+MERGE_COLUMNS_SQL = MERGED_ENTRIES_CTE + """
+SELECT dataset, chunkindex, name AS "column", written_at, data.size AS size FROM merged
+"""
+
+_MERGED_VALUES = MERGED_ENTRIES_CTE + """
+, vals AS (
+    SELECT dataset, chunkindex, name, data.size AS size,
+           coalesce(data.doubles, list_transform(data.longs, lambda x: CAST(x AS DOUBLE))) AS d
+    FROM merged WHERE name IN ({names})
+), good AS (
+    SELECT dataset, chunkindex FROM vals GROUP BY 1, 2
+    HAVING count(*) = {n} AND min(size) = max(size) AND min(len(d)) = max(len(d)) AND min(size) = min(len(d))
+)
+"""
+
+DERIVED_VALUES_SQL = _MERGED_VALUES.format(names="'AK4Puppijet1_dPhi08', 'nphoLoose'", n=2) + """
+, a AS (SELECT v.* FROM vals v JOIN good USING (dataset, chunkindex) WHERE name = 'AK4Puppijet1_dPhi08'),
+  b AS (SELECT v.* FROM vals v JOIN good USING (dataset, chunkindex) WHERE name = 'nphoLoose')
+SELECT a.dataset, a.chunkindex, CAST(i AS INTEGER) AS entry, a.d[i + 1] + b.d[i + 1] AS derived
+FROM (SELECT *, unnest(range(len(d))) AS i FROM a) a JOIN b USING (dataset, chunkindex)
+"""
+
+EXPAND_CHUNKS_SQL = _MERGED_VALUES.format(names="'AK4Puppijet1_dPhi08', 'nphoLoose', 'AK8Puppijet0_pt'", n=3) + """
+, a AS (SELECT v.* FROM vals v JOIN good USING (dataset, chunkindex) WHERE name = 'AK4Puppijet1_dPhi08'),
+  b AS (SELECT v.* FROM vals v JOIN good USING (dataset, chunkindex) WHERE name = 'nphoLoose'),
+  c AS (SELECT v.* FROM vals v JOIN good USING (dataset, chunkindex) WHERE name = 'AK8Puppijet0_pt')
+SELECT a.dataset, a.chunkindex, CAST(i AS INTEGER) AS entry, CAST(a.d[i + 1] AS FLOAT) AS AK4Puppijet1_dPhi08,
+       CAST(b.d[i + 1] AS INTEGER) AS nphoLoose, CAST(c.d[i + 1] AS FLOAT) AS AK8Puppijet0_pt
+FROM (SELECT *, unnest(range(len(d))) AS i FROM a) a JOIN b USING (dataset, chunkindex) JOIN c USING (dataset, chunkindex)
+"""
+
+EXPAND_PREVIEW_SQL = _MERGED_VALUES.format(names="'AK4Puppijet1_dPhi08', 'nphoLoose', 'derived'", n=3) + """
+, a AS (SELECT v.* FROM vals v JOIN good USING (dataset, chunkindex) WHERE name = 'AK4Puppijet1_dPhi08'),
+  b AS (SELECT v.* FROM vals v JOIN good USING (dataset, chunkindex) WHERE name = 'nphoLoose'),
+  c AS (SELECT v.* FROM vals v JOIN good USING (dataset, chunkindex) WHERE name = 'derived')
+SELECT a.dataset, a.chunkindex, CAST(i AS INTEGER) AS entry, CAST(a.d[i + 1] AS FLOAT) AS AK4Puppijet1_dPhi08,
+       CAST(b.d[i + 1] AS INTEGER) AS nphoLoose, CAST(c.d[i + 1] AS FLOAT) AS derived
+FROM (SELECT *, unnest(range(len(d))) AS i FROM a) a JOIN b USING (dataset, chunkindex) JOIN c USING (dataset, chunkindex)
+ORDER BY 1, 2, 3 LIMIT 10
+"""
