@@ -141,3 +141,6 @@ FROM (SELECT dataset, chunkindex, count(*) AS n FROM store GROUP BY 1, 2) s,
      (VALUES ('AK8Puppijet0_pt', 'float32'), ('nphoLoose', 'int32'), ('passJson', 'int32'),
              ('triggerBits', 'uint64')) AS c(name, dtype)
 """
+
+# The whole event store, every column, as the load writes it.
+STORE_ROWS_SQL = EVENT_STORE_CTE + "SELECT * FROM store"
