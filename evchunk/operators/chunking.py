@@ -68,8 +68,10 @@ def assign_chunks(
     if clash:
         raise SchemaError(f"event columns {clash} clash with the names the store reserves")
     offsets = checkpointed(chunk_offsets(files, events, n))
-    n_files = offsets.count()
-    all_dense = offsets.where(~F.col("dense")).limit(1).count() == 0
+    summary = offsets.agg(
+        F.count(F.lit(1)).alias("n_files"), F.coalesce(F.min(F.col("dense").cast("int")), F.lit(1)).alias("dense")
+    ).first()
+    n_files, all_dense = summary["n_files"], summary["dense"] == 1
     table = checked_broadcast(
         spark, offsets.select("file_id", "dataset", "first_chunk"), n_files
     )

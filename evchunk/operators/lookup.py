@@ -29,13 +29,12 @@ def in_range(x: Column, lo: Column, hi: Column) -> Column:
 
 def factor_expression(corrections: DataFrame, corr_name: str, x: Column) -> Column:
     """CASE expression giving the factor of the first range (by lo) holding ``x``, else null."""
-    ranges = ranges_of(corrections, corr_name)
-    n = ranges.count()
-    if n > MAX_CASE_RANGES:
-        raise ValueError(f"{corr_name} has {n} ranges; join with lookup_join instead")
+    ranges = ranges_of(corrections, corr_name).orderBy("lo", "hi").limit(MAX_CASE_RANGES + 1).collect()
+    if len(ranges) > MAX_CASE_RANGES:
+        raise ValueError(f"{corr_name} has more than {MAX_CASE_RANGES} ranges; join with lookup_join instead")
     expr = None
     xd = x.cast("double")
-    for r in ranges.orderBy("lo", "hi").collect():
+    for r in ranges:
         cond = (xd >= F.lit(r["lo"])) & ~F.isnan(xd)
         if r["hi"] is not None:
             cond = cond & (xd < F.lit(r["hi"]))
