@@ -110,15 +110,19 @@ def sum_of_inputs(chunk: dict[str, np.ndarray], dataset: str, chunkindex: int) -
     return {"derived": a + b}
 
 
-def _payload_array(p) -> np.ndarray | None:
-    if p is None:
+def _payload_array(payloads: pa.StructArray, i: int) -> np.ndarray | None:
+    """Row ``i`` of a payload column as a float64 NumPy array (nulls become NaN)."""
+    if not payloads[i].is_valid:
         return None
-    vals = p["doubles"] if p["doubles"] is not None else p["longs"]
-    if vals is None:
+    doubles = payloads.field("doubles")[i]
+    values = doubles if doubles.is_valid else payloads.field("longs")[i]
+    if not values.is_valid:
         return None
-    if p["size"] is not None and p["size"] != len(vals):
+    arr = values.values.to_numpy(zero_copy_only=False).astype(np.float64)
+    size = payloads.field("size")[i].as_py()
+    if size is not None and size != len(arr):
         raise ChunkError("declared size disagrees with the stored values")
-    return np.array([np.nan if v is None else v for v in vals], dtype=np.float64)
+    return arr
 
 
 def map_chunks(
@@ -133,39 +137,42 @@ def map_chunks(
     """
     chunks = layouts.nested_to_chunks(merged, list(names))
 
+    out_schema = pa.schema(
+        [
+            ("dataset", pa.string()), ("chunkindex", pa.int32()), ("entry", pa.int32()),
+            ("derived", pa.float64()), ("error", pa.string()),
+        ]
+    )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = {"dataset": [], "chunkindex": [], "entry": [], "derived": [], "error": []}
-            for row in batch.to_pylist():
-                ds, ci = row["dataset"], row["chunkindex"]
+            datasets = batch.column("dataset").to_pylist()
+            chunk_ids = batch.column("chunkindex").to_pylist()
+            payloads = {n: batch.column(n) for n in names}
+            for i, (ds, ci) in enumerate(zip(datasets, chunk_ids)):
                 try:
-                    chunk = {n: _payload_array(row[n]) for n in names}
-                    out = fn(chunk, ds, ci)[out_column]
+                    chunk = {n: _payload_array(payloads[n], i) for n in names}
+                    out = np.asarray(fn(chunk, ds, ci)[out_column], dtype=np.float64)
                 except ChunkError as exc:
                     msg = str(exc)
                     if "chunkindex" not in msg:
                         msg = f"chunk (dataset={ds}, chunkindex={ci}): {msg}"
-                    cols["dataset"].append(ds)
-                    cols["chunkindex"].append(ci)
-                    cols["entry"].append(None)
-                    cols["derived"].append(None)
-                    cols["error"].append(msg)
+                    yield pa.RecordBatch.from_pydict(
+                        {"dataset": [ds], "chunkindex": [ci], "entry": [None], "derived": [None], "error": [msg]},
+                        schema=out_schema,
+                    )
                     continue
                 n = len(out)
-                cols["dataset"] += [ds] * n
-                cols["chunkindex"] += [ci] * n
-                cols["entry"] += list(range(n))
-                cols["derived"] += [float(v) for v in out]
-                cols["error"] += [None] * n
-            yield pa.RecordBatch.from_pydict(
-                cols,
-                schema=pa.schema(
+                yield pa.RecordBatch.from_arrays(
                     [
-                        ("dataset", pa.string()), ("chunkindex", pa.int32()), ("entry", pa.int32()),
-                        ("derived", pa.float64()), ("error", pa.string()),
-                    ]
-                ),
-            )
+                        pa.array([ds] * n, pa.string()),
+                        pa.array(np.full(n, ci, dtype=np.int32)),
+                        pa.array(np.arange(n, dtype=np.int32)),
+                        pa.array(out),
+                        pa.nulls(n, pa.string()),
+                    ],
+                    schema=out_schema,
+                )
 
     return chunks.mapInArrow(run, MAPPED_SCHEMA)
 

@@ -49,9 +49,14 @@ def ingest_manifest(manifest: DataFrame, events: DataFrame, sample_set: str) ->
     """Events of every file of ``sample_set``, each labelled with its dataset and file order.
 
     ``entry`` is renamed ``src_entry``: the event's position in its source file.
+    The file table (one row per listed file) is broadcast only after its row
+    count is checked.
     """
+    from evchunk.context import checked_broadcast
+
     files = listed_files(manifest, sample_set).select("file_id", "dataset", "file_seq")
-    return events.withColumnRenamed("entry", "src_entry").join(F.broadcast(files), "file_id")
+    files = checked_broadcast(manifest.sparkSession, files)
+    return events.withColumnRenamed("entry", "src_entry").join(files, "file_id")
 
 
 def manifest_validation(manifest: DataFrame, events: DataFrame) -> DataFrame:
