@@ -80,3 +80,22 @@ UNION ALL SELECT sample_set, file_id, 'size_mismatch' FROM j WHERE n_entries IS
 """
 
 KEEP_FLAT_COLUMNS_SQL = "SELECT vec_id, label FROM embeddings"
+
+VALIDATE_CORRECTIONS_SQL = """
+WITH r AS (
+    SELECT corr_name, variable, lo, hi, coalesce(hi, 'inf'::DOUBLE) AS top,
+           row_number() OVER (PARTITION BY corr_name ORDER BY lo, coalesce(hi, 'inf'::DOUBLE)) AS i
+    FROM corrections
+), ov AS (
+    SELECT a.corr_name, count(*) AS n FROM r a JOIN r b ON a.corr_name = b.corr_name AND a.i < b.i AND b.lo < a.top
+    GROUP BY 1
+), gp AS (
+    SELECT a.corr_name, count(*) AS n FROM r a JOIN r b ON a.corr_name = b.corr_name AND b.i = a.i + 1 AND a.top < b.lo
+    GROUP BY 1
+)
+SELECT r.corr_name, CASE WHEN count(DISTINCT r.variable) = 1 THEN min(r.variable) END AS variable,
+       count(*) AS n_ranges, coalesce(any_value(o.n), 0) AS n_overlaps, coalesce(any_value(g.n), 0) AS n_gaps,
+       bool_or(r.hi IS NULL) AS open_top, min(r.lo) AS min_lo
+FROM r LEFT JOIN ov o USING (corr_name) LEFT JOIN gp g USING (corr_name)
+GROUP BY r.corr_name
+"""

@@ -333,3 +333,33 @@ PREVIEW_SQL = EVENT_STORE_CTE + """
 SELECT dataset, chunkindex, entry, file_id, evt, AK8Puppijet0_pt FROM store
 ORDER BY dataset, chunkindex, entry LIMIT 10
 """
+
+_LABELS = "dataset, chunkindex, entry, file_id, src_entry, evt, event_time, triggerBits"
+_INT_MEASURES = (
+    "runNum, lumi, AK8Puppijet0_isHadronicV, AK8Puppijet0_isTightVJet, nAK4PuppijetsPt30, neleLoose, "
+    "nmuLoose, ntau, nphoLoose, passJson"
+)
+
+COLUMN_QUALITY_REPORT_SQL = EVENT_STORE_CTE + f"""
+, wide AS (SELECT dataset, COLUMNS(* EXCLUDE ({_LABELS}))::DOUBLE FROM store),
+long AS (SELECT * FROM wide UNPIVOT INCLUDE NULLS (v FOR "column" IN (COLUMNS(* EXCLUDE (dataset)))))
+SELECT dataset, "column", count(*) AS n_rows, count(*) FILTER (WHERE v IS NULL) AS n_null,
+       count(*) FILTER (WHERE isnan(v)) AS n_nan, count(*) FILTER (WHERE v = -999) AS n_sentinel
+FROM long GROUP BY 1, 2
+"""
+
+COLUMN_SUMMARY_SQL = EVENT_STORE_CTE + f"""
+, wide AS (SELECT dataset, COLUMNS(* EXCLUDE ({_LABELS}, {_INT_MEASURES}))::DOUBLE FROM store),
+long AS (SELECT * FROM wide UNPIVOT INCLUDE NULLS (v FOR "column" IN (COLUMNS(* EXCLUDE (dataset))))),
+valid AS (SELECT dataset, "column", CASE WHEN NOT isnan(v) AND v <> -999 THEN v END AS v FROM long)
+SELECT dataset, "column", count(v) AS n_valid, min(v) AS min_value, max(v) AS max_value,
+       avg(v) AS mean_value, stddev_samp(v) AS stddev_value
+FROM valid GROUP BY 1, 2
+"""
+
+TRIGGER_BIT_COUNTS_SQL = EVENT_STORE_CTE + """
+SELECT dataset, CAST(b AS INTEGER) AS bit, count(*) AS n_set
+FROM store, range(64) AS t(b)
+WHERE ((CAST(triggerBits AS UBIGINT) >> CAST(b AS UBIGINT)) & 1) = 1
+GROUP BY 1, 2
+"""

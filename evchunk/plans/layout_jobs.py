@@ -144,3 +144,24 @@ FROM (SELECT dataset, chunkindex, count(*) AS n FROM store GROUP BY 1, 2) s,
 
 # The whole event store, every column, as the load writes it.
 STORE_ROWS_SQL = EVENT_STORE_CTE + "SELECT * FROM store"
+
+MELT_TO_LONG_SQL = EVENT_STORE_CTE + """
+SELECT dataset, chunkindex, 'AK8Puppijet0_pt' AS "column", CAST(count(*) AS INTEGER) AS size, 'float32' AS dtype,
+       CAST(NULL AS BIGINT[]) AS longs, list(CAST(AK8Puppijet0_pt AS DOUBLE) ORDER BY entry) AS doubles
+FROM store GROUP BY 1, 2
+UNION ALL
+SELECT dataset, chunkindex, 'nphoLoose', CAST(count(*) AS INTEGER), 'int32',
+       list(CAST(nphoLoose AS BIGINT) ORDER BY entry), CAST(NULL AS DOUBLE[])
+FROM store GROUP BY 1, 2
+UNION ALL
+SELECT dataset, chunkindex, 'passJson', CAST(count(*) AS INTEGER), 'int32',
+       list(CAST(passJson AS BIGINT) ORDER BY entry), CAST(NULL AS DOUBLE[])
+FROM store GROUP BY 1, 2
+UNION ALL
+SELECT dataset, chunkindex, 'triggerBits', CAST(count(*) AS INTEGER), 'uint64',
+       list(CAST(CASE WHEN triggerBits >= 9223372036854775808
+                      THEN CAST(triggerBits AS HUGEINT) - 18446744073709551616
+                      ELSE CAST(triggerBits AS HUGEINT) END AS BIGINT) ORDER BY entry),
+       CAST(NULL AS DOUBLE[])
+FROM store GROUP BY 1, 2
+"""

@@ -480,3 +480,9 @@ APPEND_COLUMNS_SQL = CURRENT_RECORDS_CTE + _GOOD_CHUNKS.format(
 SELECT a.dataset, a.chunkindex, CAST(i AS INTEGER) AS entry, a.d[i + 1] + b.d[i + 1] AS derived
 FROM (SELECT *, unnest(range(len(d))) AS i FROM a) a JOIN b USING (dataset, chunkindex)
 """
+
+FLATTEN_NESTED_SQL = """
+SELECT record_id, dataset, chunkindex, "column", data.size AS data_size, data.dtype AS data_dtype,
+       data.longs AS data_longs, data.doubles AS data_doubles, written_at
+FROM column_records
+"""
