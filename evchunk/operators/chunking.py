@@ -79,9 +79,9 @@ def assign_chunks(
     if all_dense:
         pos = F.col("src_entry").cast("bigint")
     else:
-        # Positions with gaps: rank within the file (a file is one bounded group).
-        pos = F.row_number().over(Window.partitionBy("file_id").orderBy("src_entry")) - 1
-    value_cols = [c for c in ev.columns if c not in ("file_id", "src_entry")]
+        ev = with_rank_in_file(ev)
+        pos = F.col("_pos")
+    value_cols = [c for c in ev.columns if c not in ("file_id", "src_entry", "_pos")]
     return ev.join(table, "file_id").select(
         "dataset",
         (F.col("first_chunk") + F.floor(pos / n)).cast("int").alias("chunkindex"),
@@ -92,6 +92,35 @@ def assign_chunks(
     )
 
 
+RANK_BUCKET = 1 << 16
+
+
+def with_rank_in_file(ev: DataFrame, bucket: int = RANK_BUCKET) -> DataFrame:
+    """Add ``_pos``, the 0-based rank of ``src_entry`` within its file, for positions with gaps.
+
+    Exact and bounded: positions are grouped in buckets of ``bucket`` values; a
+    small table of per-(file, bucket) counts gives each bucket's starting rank,
+    and only rows of one bucket are ever sorted together, so a file holding a
+    large share of all events is still spread over many tasks.
+    """
+    b = F.floor(F.col("src_entry") / bucket).cast("bigint")
+    keyed = ev.withColumn("_bucket", b)
+    counts = keyed.groupBy("file_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = (
+        Window.partitionBy("file_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    starts = checkpointed(
+        counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    )
+    within = F.row_number().over(Window.partitionBy("file_id", "_bucket").orderBy("src_entry")) - 1
+    spark = ev.sparkSession
+    return (
+        keyed.join(checked_broadcast(spark, starts), ["file_id", "_bucket"])
+        .withColumn("_pos", (F.col("_start") + within).cast("bigint"))
+        .drop("_bucket", "_start")
+    )
+
+
 def event_store(
     spark: SparkSession,
     manifest: DataFrame,

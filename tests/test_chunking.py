@@ -73,3 +73,15 @@ def test_rechunk_spans_old_chunks(spark):
     store = spark.createDataFrame(rows, "dataset string, chunkindex int, entry int")
     out = sorted(tuple(r) for r in rechunk(spark, store, 2).collect())
     assert out == [("d", 0, 0, 0, 0), ("d", 0, 1, 0, 1), ("d", 0, 2, 1, 0), ("d", 1, 0, 1, 1), ("d", 1, 1, 2, 0)]
+
+
+def test_bucketed_rank_matches_sorting(spark):
+    from evchunk.operators.chunking import with_rank_in_file
+
+    entries = {1: [0, 2, 3, 7, 8, 9, 15, 40], 2: [5, 6, 100]}
+    ev = spark.createDataFrame(
+        [(f, e) for f, es in entries.items() for e in es], "file_id bigint, src_entry int"
+    ).repartition(3)
+    got = {(r["file_id"], r["src_entry"]): r["_pos"] for r in with_rank_in_file(ev, bucket=3).collect()}
+    want = {(f, e): i for f, es in entries.items() for i, e in enumerate(sorted(es))}
+    assert got == want
