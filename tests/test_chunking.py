@@ -45,6 +45,7 @@ def test_positions_with_gaps_are_ranked(spark):
 
 
 def test_store_reads_a_repeated_listing_once_and_skips_missing_files(spark):
+    # Made-up listings: file 1 twice in one set, file 9 with no event rows, file 2 in two sets.
     t = "2026-10-01 00:00:00"
     manifest = _manifest(
         spark,
