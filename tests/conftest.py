@@ -38,14 +38,14 @@ def spark():
     session.stop()
 
 
-@pytest.fixture()
+@pytest.fixture(scope="session")
 def duck(data_root):
     """A DuckDB connection with the sf0.01 tables registered as views under their names."""
     import duckdb
 
     con = duckdb.connect()
     folder = os.path.join(data_root, "sf0.01")
-    for name in ("sample_files", "collision_events", "column_records", "chunk_docs", "corrections"):
+    for name in ("sample_files", "collision_events", "column_records", "chunk_docs", "corrections", "embeddings"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     yield con
     con.close()
