@@ -28,6 +28,22 @@ class UpsertTable:
             .parquet(self.path)
         )
 
+    def compact(self, spark: SparkSession) -> None:
+        """Fold all batches into one holding the current row per key (batch id kept at the newest).
+
+        The folded table is written beside the target and swapped in by rename,
+        so a failed compaction leaves the batches as they were.
+        """
+        from evchunk.sources.store import _delete_own, replace_table
+
+        raw = spark.read.parquet(self.path)
+        newest = raw.agg(F.max("_batch")).first()[0]
+        current = self.read(spark).withColumn("_batch", F.lit(int(newest)))
+        replace_table(current, self.path + ".compacted")
+        folded = spark.read.parquet(self.path + ".compacted")
+        replace_table(folded, self.path, partition_by=("_batch",))
+        _delete_own(spark, self.path + ".compacted")
+
     def read(self, spark: SparkSession) -> DataFrame:
         raw = spark.read.parquet(self.path)
         values = [c for c in raw.columns if c not in self.keys and c != "_batch"]

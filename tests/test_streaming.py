@@ -25,3 +25,14 @@ def test_stream_histogram_counts_late_rows_once_across_restarts(spark, sf001):
     got = sorted((r["dataset"], r["bin"], r["n"]) for r in target.read(spark).collect())
     want = sorted((r["dataset"], r["bin"], r["n"]) for r in mass_histogram(store).collect())
     assert got == want
+
+
+def test_compacting_the_upsert_table_keeps_current_rows(spark):
+    target = UpsertTable(scratch_path(spark, "compact"), ["k"])
+    target.write_batch(spark.createDataFrame([(1, 10), (2, 20)], "k int, v int"), 0)
+    target.write_batch(spark.createDataFrame([(1, 11)], "k int, v int"), 1)
+    before = sorted(tuple(r) for r in target.read(spark).collect())
+    target.compact(spark)
+    assert sorted(tuple(r) for r in target.read(spark).collect()) == before == [(1, 11), (2, 20)]
+    target.write_batch(spark.createDataFrame([(2, 21)], "k int, v int"), 2)
+    assert sorted(tuple(r) for r in target.read(spark).collect()) == [(1, 11), (2, 21)]
