@@ -208,26 +208,24 @@ def encoded(docs: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str
     return docs.select(*[f"`{c}`" for c in kept], f"`{text}`").mapInArrow(run, schema)
 
 
-def token_digests(tokens: DataFrame, vocabulary: Broadcast, key: str = "doc_id", ids: str = "token_ids") -> DataFrame:
-    """Per row: its key, number of tokens, and SHA-256 of the ids and of the decoded text."""
+def token_digests(
+    tokens: DataFrame, vocabulary: Broadcast, key: str = "doc_id", ids: str = "token_ids", keep_ids: bool = False
+) -> DataFrame:
+    """Per row: its key, number of tokens, and SHA-256 of the ids and of the decoded text; and the ids, if wanted."""
     ship_package(tokens.sparkSession)
+    kept = [key, ids] if keep_ids else [key]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
         for batch in batches:
             lists = [x.values.to_numpy(zero_copy_only=False) for x in batch.column(ids)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(key),
-                    pa.array([len(x) for x in lists], pa.int64()),
-                    pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in lists], pa.string()),
-                    pa.array([hashlib.sha256(encoder.decode(x.tolist()).encode()).hexdigest() for x in lists], pa.string()),
-                ],
-                names=[key, "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    key_type = tokens.schema[key].dataType.simpleString()
-    schema = f"`{key}` {key_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+            of_ids = [hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in lists]
+            of_text = [hashlib.sha256(encoder.decode(x.tolist()).encode()).hexdigest() for x in lists]
+            made = [pa.array([len(x) for x in lists], pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], *made], names=[*kept, *digests])
+
+    digests = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    schema = tokens.select(*kept, F.lit(0).cast("long").alias(digests[0]), *[F.lit("").alias(c) for c in digests[1:]]).schema
     return tokens.select(key, ids).mapInArrow(run, schema)
 
 

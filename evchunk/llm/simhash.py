@@ -201,6 +201,13 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE, buc
     return first.where("not large").union(finer).select("a", "b").distinct()
 
 
+def fingerprint_groups(fingerprints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
+    """``fingerprint, group`` for distinct fingerprints; a group is named by one of its fingerprints."""
+    groups = connected_components(fingerprint_links(fingerprints, distance))
+    named = fingerprints.join(groups, F.col("fingerprint") == F.col("node"), "left")
+    return named.select("fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     key: str = "doc_id",
@@ -211,22 +218,28 @@ def near_duplicate_groups(
     """One row per document: its key, ``fingerprint`` and ``component_id``, the smallest key of its group."""
     marked = stored(with_fingerprints(docs.select(key, text), text, shingle_words), "simhash-fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min(key).alias("_first"))
-    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), distance))
-    group = F.coalesce("component", "fingerprint").alias("_group")
     named = stored(
-        distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "_first", group),
-        "simhash-groups",
+        distinct.join(fingerprint_groups(distinct.select("fingerprint"), distance), "fingerprint"), "simhash-groups"
     )
-    names = named.groupBy("_group").agg(F.min("_first").alias("component_id"))
-    by_fingerprint = named.join(names, "_group").select("fingerprint", "component_id")
+    names = named.groupBy("group").agg(F.min("_first").alias("component_id"))
+    by_fingerprint = named.join(names, "group").select("fingerprint", "component_id")
     return marked.join(by_fingerprint, "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of its near-duplicate group, columns unchanged."""
-    groups = near_duplicate_groups(docs, key, text)
-    first = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_first")).distinct()
-    return docs.join(first, F.col(key).eqNullSafe(F.col("_first")), "left_semi")
+    """One row of ``docs`` for each near-duplicate group, the one with the smallest key; columns unchanged.
+
+    Rows are told apart by key and text; of rows equal in both, one stays.
+    """
+    copy = F.xxhash64(F.col(text))
+    rows = docs.select(F.col(key).alias("_key"), copy.alias("_copy"), F.col(text).alias("text"))
+    marked = stored(with_fingerprints(rows), "simhash-fingerprints")
+    groups = fingerprint_groups(marked.select("fingerprint").distinct())
+    smallest = F.min(F.struct(F.col("_key").isNull().alias("missing"), "_key", "_copy")).alias("first")
+    first = stored(marked.join(groups, "fingerprint").groupBy("group").agg(smallest).select("first._key", "first._copy"), "simhash-kept")
+    kept = docs.join(first, F.col(key).eqNullSafe(F.col("_key")) & (copy == F.col("_copy")), "left_semi")
+    has_equal_rows = marked.groupBy("_key", "_copy").count().where("count > 1")
+    return kept if has_equal_rows.isEmpty() else kept.dropDuplicates([key, text])
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
