@@ -116,6 +116,8 @@ class QualityModel:
         self._curve = (np.array([0.0]), np.array([score]))
 
     def score(self, features: np.ndarray) -> np.ndarray:
+        if len(self._curve[0]) == 1:
+            return np.full(len(features), self._curve[1][0])
         return np.interp(self.raw(features), *self._curve)
 
 
