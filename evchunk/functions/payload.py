@@ -116,7 +116,7 @@ def payload_values(payload, dtype: str) -> Column:
 def payload_length(payload) -> Column:
     """Length of whichever value slot the payload fills (null when neither is)."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.coalesce(F.size(p.getField("doubles")), F.size(p.getField("longs"))).cast("int")
+    return F.coalesce(F.array_size(p.getField("doubles")), F.array_size(p.getField("longs"))).cast("int")
 
 
 def payload_as_double(payload) -> Column:

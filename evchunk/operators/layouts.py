@@ -107,16 +107,20 @@ def select_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.where(F.col("column").isin(list(names)))
 
 
-def assemble_long(records: DataFrame, names: Sequence[str]) -> DataFrame:
+def assemble_long(records: DataFrame, names: Sequence[str], every_chunk: bool = False) -> DataFrame:
     """L -> C: one row per chunk holding the current payload of each named column.
 
     One shuffle keyed by chunk.  Each column's payload is the ``max_by`` over
     the chunk's records of that name, ordered by (written_at, record_id); a
     column with no record is null.  Only records of the named columns enter.
     Records without ``written_at`` and ``record_id`` (a freshly melted chunk
-    set, one record per name) need no ordering.
+    set, one record per name) need no ordering.  With ``every_chunk``, chunks
+    that hold none of the named columns are rows too, all null; their keys come
+    from a scan that reads nothing else.
     """
     rec = select_columns(records, names)
+    if every_chunk:
+        rec = rec.unionByName(records.select(*CHUNK_KEY).distinct(), allowMissingColumns=True)
     versioned = all(c in records.columns for c in CURRENT_ORDER)
     order = current_order() if versioned else F.lit(0)
     aggs = []

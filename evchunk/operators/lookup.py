@@ -1,11 +1,10 @@
 """Range lookups in the corrections table, and checks of that table.
 
-A correction is a set of ranges ``lo <= x < hi`` (``hi`` null: no upper edge),
-each with a factor.  The table is small and fixed, so a lookup compiles the
-ranges of one correction into a single CASE expression evaluated inside
-whole-stage code generation: no join and no shuffle.  The ranges are fetched
-only after their count is checked; a correction with too many ranges for one
-expression is joined instead, by broadcast when it fits.
+A correction is a set of ranges ``lo <= x < hi`` (``hi`` null: no upper edge), each
+with a factor.  The ranges are made disjoint and spread over equally wide buckets, so
+that a lookup is an equi-join on the bucket followed by a comparison, whatever the number
+of ranges.  The table of ranges is broadcast when its checked size allows; beyond that
+Spark shuffles.
 """
 
 from __future__ import annotations
@@ -13,57 +12,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evchunk.context import broadcast_row_limit
+from evchunk.context import checked_broadcast
 
-MAX_CASE_RANGES = 512
+# Buckets per range, on average: few enough to keep the table small, enough to compare few ranges per event.
+BUCKETS_PER_RANGE = 4
 
 
 def ranges_of(corrections: DataFrame, corr_name: str) -> DataFrame:
     return corrections.where(F.col("corr_name") == corr_name).select("lo", "hi", "factor")
 
 
-def in_range(x: Column, lo: Column, hi: Column) -> Column:
-    xd = x.cast("double")
-    return (xd >= lo) & (hi.isNull() | (xd < hi)) & ~F.isnan(xd)
+def disjoint_ranges(ranges: DataFrame) -> DataFrame:
+    """The same lookup without overlaps: where ranges overlap, the first by ``lo``, then ``hi``, keeps the values."""
+    top = F.coalesce("hi", F.lit(float("inf")))
+    before = Window.orderBy("lo", top).rowsBetween(Window.unboundedPreceding, -1)
+    free_from = F.greatest("lo", F.max(top).over(before))
+    return ranges.select(free_from.alias("lo"), top.alias("hi"), "factor").where("lo < hi")
 
 
-def factor_expression(corrections: DataFrame, corr_name: str, x: Column) -> Column:
-    """CASE expression giving the factor of the first range (by lo) holding ``x``, else null."""
-    ranges = ranges_of(corrections, corr_name).orderBy("lo", "hi").limit(MAX_CASE_RANGES + 1).collect()
-    if len(ranges) > MAX_CASE_RANGES:
-        raise ValueError(f"{corr_name} has more than {MAX_CASE_RANGES} ranges; join with lookup_join instead")
-    expr = None
-    xd = x.cast("double")
-    for r in ranges:
-        cond = (xd >= F.lit(r["lo"])) & ~F.isnan(xd)
-        if r["hi"] is not None:
-            cond = cond & (xd < F.lit(r["hi"]))
-        expr = F.when(cond, F.lit(r["factor"])) if expr is None else expr.when(cond, F.lit(r["factor"]))
-    return F.lit(None).cast("double") if expr is None else expr.otherwise(F.lit(None).cast("double"))
+def with_factor(df: DataFrame, corrections: DataFrame, corr_name: str, x: str, out: str) -> DataFrame:
+    """Attach the factor of the range holding column ``x`` as column ``out``; null where none does.
 
-
-def lookup_join(df: DataFrame, corrections: DataFrame, corr_name: str, x: str, out: str) -> DataFrame:
-    """Attach the factor of the range holding column ``x`` as column ``out``.
-
-    Few ranges: a CASE expression.  Many: a left range join against the
-    ranges, broadcast when their count is within the broadcast limit; the first
-    range by ``lo`` wins where ranges overlap, so each row keeps one factor.
+    NaN lies in no range.  Values beyond the outermost edges fall into the first or last
+    bucket and are compared there.
     """
-    ranges = ranges_of(corrections, corr_name)
-    n = ranges.count()
-    if n <= MAX_CASE_RANGES:
-        return df.withColumn(out, factor_expression(corrections, corr_name, F.col(x)))
-    side = ranges.withColumnRenamed("factor", out)
-    if n <= broadcast_row_limit(df.sparkSession):
-        side = F.broadcast(side)
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    joined = keyed.join(side, in_range(keyed[x], side["lo"], side["hi"]), "left")
-    first = Window.partitionBy("_row").orderBy(F.col("lo").asc_nulls_last())
-    return (
-        joined.withColumn("_k", F.row_number().over(first))
-        .where(F.col("_k") == 1)
-        .drop("_row", "_k", "lo", "hi")
+    ranges = disjoint_ranges(ranges_of(corrections, corr_name))
+    edges = ranges.agg(
+        F.count(F.lit(1)).alias("n"), F.min("lo").alias("low"),
+        F.max(F.when(F.col("hi") < float("inf"), F.col("hi")).otherwise(F.col("lo"))).alias("high"),
+    ).first()
+    if not edges["n"]:
+        return df.withColumn(out, F.lit(None).cast("double"))
+    last = BUCKETS_PER_RANGE * edges["n"] - 1
+    width = max((edges["high"] - edges["low"]) / (last + 1), 1e-300)
+
+    def bucket(value: Column) -> Column:
+        at = (value.cast("double") - F.lit(edges["low"])) / F.lit(width)
+        return F.greatest(F.lit(0.0), F.least(F.lit(float(last)), at)).cast("int")
+
+    spread = ranges.select(
+        F.explode(F.sequence(bucket(F.col("lo")), bucket(F.col("hi")))).alias("_bucket"),
+        F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), F.col("factor").cast("double").alias(out),
     )
+    value = F.col(x).cast("double")
+    inside = (value >= F.col("_lo")) & (value < F.col("_hi")) & ~F.isnan(value)
+    side = checked_broadcast(df.sparkSession, spread)
+    return df.join(side, (bucket(F.col(x)) == F.col("_bucket")) & inside, "left").drop("_bucket", "_lo", "_hi")
 
 
 def validate_corrections(corrections: DataFrame) -> DataFrame:
@@ -88,7 +82,9 @@ def validate_corrections(corrections: DataFrame) -> DataFrame:
             lambda i: F.size(
                 F.filter(
                     F.slice("r", i + 2, F.greatest(F.size("r"), F.lit(1))),
-                    lambda o: o["lo"] < F.element_at("r", i + 1)["hi"],
+                    lambda o: (o["lo"] < F.element_at("r", i + 1)["hi"])
+                    & (o["lo"] < o["hi"])
+                    & (F.element_at("r", i + 1)["lo"] < F.element_at("r", i + 1)["hi"]),
                 )
             ),
         ),

@@ -20,7 +20,7 @@ from evchunk.functions.bits import bit_is_set
 from evchunk.functions.predicates import num_ge, num_lt
 from evchunk.operators.chunking import load_event_store
 from evchunk.operators.histogram import fill_histogram
-from evchunk.operators.lookup import factor_expression
+from evchunk.operators.lookup import with_factor
 from evchunk.plans.analysis import check_columns
 from evchunk.sources.tables import read_table
 
@@ -71,17 +71,21 @@ class BoostedProcessor:
             & num_lt("pfmet", 140.0)
         )
         msd = F.col("AK8Puppijet0_msd").cast("double")
-        msd_scale = F.coalesce(factor_expression(corr, "msd_scale", msd), F.lit(1.0))
+        selected = events.where(selection)
+        for correction, variable in (
+            ("msd_scale", "AK8Puppijet0_msd"), ("trigger_sf", "AK8Puppijet0_pt"), ("pileup", "npu"),
+            ("ddb_sf", "AK8Puppijet0_deepdoubleb"),
+        ):
+            selected = with_factor(selected, corr, correction, variable, f"_{correction}")
+        msd_scale = F.coalesce("_msd_scale", F.lit(1.0))
         msd_corr = F.when(is_sim, msd * msd_scale).otherwise(msd)
         passed = num_ge("AK8Puppijet0_deepdoubleb", DDB_WORKING_POINT)
         region = F.when(passed, F.lit("pass")).otherwise(F.lit("fail"))
-        f_trig = F.coalesce(factor_expression(corr, "trigger_sf", pt), F.lit(1.0))
-        f_pu = F.coalesce(factor_expression(corr, "pileup", F.col("npu")), F.lit(1.0))
-        f_ddb = F.when(
-            passed, F.coalesce(factor_expression(corr, "ddb_sf", F.col("AK8Puppijet0_deepdoubleb")), F.lit(1.0))
-        ).otherwise(F.lit(1.0))
+        f_trig = F.coalesce("_trigger_sf", F.lit(1.0))
+        f_pu = F.coalesce("_pileup", F.lit(1.0))
+        f_ddb = F.when(passed, F.coalesce("_ddb_sf", F.lit(1.0))).otherwise(F.lit(1.0))
         w = F.col("scale1fb").cast("double") * F.when(is_sim, f_trig * f_pu * f_ddb).otherwise(F.lit(1.0))
-        staged = events.where(selection).select(
+        staged = selected.select(
             "dataset", region.alias("region"), msd_corr.alias("msd_corr"), w.alias("w")
         )
         return fill_histogram(staged, [MASS_TEMPLATE], F.col("w"), by=("dataset", "region"))

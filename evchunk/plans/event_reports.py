@@ -15,7 +15,7 @@ from evchunk.operators import reports
 from evchunk.operators.chunking import EVENT_STORE_CTE, load_event_store
 from evchunk.operators.histogram import analysis_selection, fill_histogram
 from evchunk.operators.histogram import profile_histogram as weighted_profile
-from evchunk.operators.lookup import factor_expression
+from evchunk.operators.lookup import with_factor
 from evchunk.sources.tables import read_table
 
 
@@ -109,12 +109,14 @@ def corrected_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mass histogram with simulation weighted by trigger and pile-up factors."""
     store = _store(spark, tables_dir)
     corrections = read_table(spark, tables_dir, "corrections")
-    f_trig = F.coalesce(factor_expression(corrections, "trigger_sf", F.col("AK8Puppijet0_pt")), F.lit(1.0))
-    f_pu = F.coalesce(factor_expression(corrections, "pileup", F.col("npu")), F.lit(1.0))
+    selected = store.where(analysis_selection())
+    selected = with_factor(selected, corrections, "trigger_sf", "AK8Puppijet0_pt", "_trigger")
+    selected = with_factor(selected, corrections, "pileup", "npu", "_pileup")
+    f_trig, f_pu = F.coalesce("_trigger", F.lit(1.0)), F.coalesce("_pileup", F.lit(1.0))
     w = F.when(
         F.col("runNum") == 1, F.col("scale1fb").cast("double") * f_trig * f_pu
     ).otherwise(F.col("scale1fb").cast("double"))
-    h = fill_histogram(store, [MASS_AXIS], w, where=analysis_selection())
+    h = fill_histogram(selected, [MASS_AXIS], w)
     return h.select("dataset", "bin", "n", "sumw", "sumw2")
 
 
@@ -122,10 +124,10 @@ def broadcast_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each simulated event's trigger factor by jet pt; corrected weights summed per dataset."""
     store = _store(spark, tables_dir)
     corrections = read_table(spark, tables_dir, "corrections")
-    factor = factor_expression(corrections, "trigger_sf", F.col("AK8Puppijet0_pt"))
     sim = store.where(F.col("runNum") == 1).select(
-        "dataset", F.col("scale1fb").cast("double").alias("w"), factor.alias("f")
+        "dataset", F.col("scale1fb").cast("double").alias("w"), "AK8Puppijet0_pt"
     )
+    sim = with_factor(sim, corrections, "trigger_sf", "AK8Puppijet0_pt", "f")
     return sim.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("f").isNull(), 1)).alias("n_no_factor"),

@@ -189,13 +189,14 @@ def check_chunk_sizes(records: DataFrame, guard: bool = False) -> DataFrame:
         F.count(F.lit(1)).alias("n_columns"),
         F.least(F.min("size"), F.min("length")).alias("min_size"),
         F.greatest(F.max("size"), F.max("length")).alias("max_size"),
-        F.max_by("column", F.abs(F.col("size") - F.col("length")) + F.col("size")).alias("_worst"),
+        # Where sizes differ, the column with the smallest one disagrees with the longest.
+        F.min_by("column", F.least("size", "length")).alias("_short"),
     ).withColumn("consistent", F.col("min_size") == F.col("max_size"))
     if guard:
         msg = F.concat(
             F.lit("column size mismatch in chunk (dataset="), F.col("dataset"),
             F.lit(", chunkindex="), F.col("chunkindex").cast("string"),
-            F.lit(") column "), F.col("_worst"),
+            F.lit(") column "), F.col("_short"),
         )
         per = per.where(F.assert_true(F.col("consistent"), msg).isNull())
     return per.select(*CHUNK_KEY, "n_columns", "min_size", "max_size", "consistent")
@@ -224,7 +225,7 @@ def pivot_to_events(
     recomputing the shuffle.
     """
     names = list(dtypes)
-    chunks = layouts.chunk_length_problems(layouts.assemble_long(records, names), names)
+    chunks = layouts.chunk_length_problems(layouts.assemble_long(records, names, every_chunk=True), names)
     chunks = chunks.checkpoint(eager=True)
     replace_table(layouts.quarantine_rows(chunks), quarantine_path)
     good = chunks.where(F.size("_problems") == 0).drop("_problems")
@@ -273,7 +274,7 @@ def long_record_analysis_job(spark: SparkSession, tables_dir: str, result_path:
 def quarantine_bad_chunks(records: DataFrame, quarantine_path: str) -> DataFrame:
     """The long-record analysis over good chunks only; bad chunks go to a quarantine table."""
     names = list(LONG_ANALYSIS_DTYPES)
-    chunks = layouts.chunk_length_problems(layouts.assemble_long(records, names), names)
+    chunks = layouts.chunk_length_problems(layouts.assemble_long(records, names, every_chunk=True), names)
     chunks = chunks.checkpoint(eager=True)
     replace_table(layouts.quarantine_rows(chunks), quarantine_path)
     good = chunks.where(F.size("_problems") == 0)
@@ -309,7 +310,7 @@ def append_derived_records(
     """
     store = scan_long_store(spark, store_path)
     stamp = store.agg(F.max("record_id").alias("max_id"), F.max("written_at").alias("max_at")).first()
-    chunks = layouts.chunk_length_problems(layouts.assemble_long(store, [a, b]), [a, b]).checkpoint(eager=True)
+    chunks = layouts.chunk_length_problems(layouts.assemble_long(store, [a, b], every_chunk=True), [a, b]).checkpoint(eager=True)
     replace_table(layouts.quarantine_rows(chunks), report_path)
     good = chunks.where(F.size("_problems") == 0)
     values = F.zip_with(payload_as_double(F.col(a)), payload_as_double(F.col(b)), lambda x, y: x + y)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evchunk.context import scratch_path
+from evchunk.context import scratch_path, ship_package
 from evchunk.errors import ChunkError
 from evchunk.functions.payload import PAYLOAD_TYPE, payload_as_double
 from evchunk.operators import layouts
@@ -110,7 +110,7 @@ def sum_of_inputs(chunk: dict[str, np.ndarray], dataset: str, chunkindex: int) -
     return {"derived": a + b}
 
 
-def _payload_array(payloads: pa.StructArray, i: int) -> np.ndarray | None:
+def _payload_array(payloads: pa.StructArray, i: int, chunk: str, column: str) -> np.ndarray | None:
     """Row ``i`` of a payload column as a float64 NumPy array (nulls become NaN)."""
     if not payloads[i].is_valid:
         return None
@@ -121,7 +121,7 @@ def _payload_array(payloads: pa.StructArray, i: int) -> np.ndarray | None:
     arr = values.values.to_numpy(zero_copy_only=False).astype(np.float64)
     size = payloads.field("size")[i].as_py()
     if size is not None and size != len(arr):
-        raise ChunkError("declared size disagrees with the stored values")
+        raise ChunkError(f"column size mismatch in chunk ({chunk}) column {column}")
     return arr
 
 
@@ -135,6 +135,7 @@ def map_chunks(
 
     A chunk whose call raises gives one row with ``error`` set and no values.
     """
+    ship_package(merged.sparkSession)
     chunks = layouts.nested_to_chunks(merged, list(names))
 
     out_schema = pa.schema(
@@ -151,7 +152,10 @@ def map_chunks(
             payloads = {n: batch.column(n) for n in names}
             for i, (ds, ci) in enumerate(zip(datasets, chunk_ids)):
                 try:
-                    chunk = {n: _payload_array(payloads[n], i) for n in names}
+                    chunk = {
+                        n: _payload_array(payloads[n], i, f"dataset={datasets[i]}, chunkindex={chunk_ids[i]}", n)
+                        for n in names
+                    }
                     out = np.asarray(fn(chunk, ds, ci)[out_column], dtype=np.float64)
                 except ChunkError as exc:
                     msg = str(exc)

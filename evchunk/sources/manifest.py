@@ -63,7 +63,7 @@ def manifest_validation(manifest: DataFrame, events: DataFrame) -> DataFrame:
     """One row per (sample_set, file_id, problem) that applies to a listed file.
 
     Problems: ``listed_twice`` (more than one row in the set), ``wrong_tree``
-    (tree is not exactly 'otree'), ``bad_path`` (leading or trailing blanks, no
+    (tree is not exactly 'otree'), ``bad_path`` (leading or trailing white space, no
     lower-case 'root://' prefix, or '///' inside), ``unknown_size`` (no claimed
     count), ``missing_file`` (no event rows) and ``size_mismatch`` (claimed count
     differs from the rows present).
@@ -73,7 +73,7 @@ def manifest_validation(manifest: DataFrame, events: DataFrame) -> DataFrame:
         F.max(F.when(F.col("tree_name") != EXPECTED_TREE, 1).otherwise(0)).alias("wrong_tree"),
         F.max(
             F.when(
-                (F.col("file_path") != F.trim(F.col("file_path")))
+                F.col("file_path").rlike(r"^\s|\s$")
                 | ~F.col("file_path").startswith("root://")
                 | F.col("file_path").contains("///"),
                 1,

@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from evchunk.context import scratch_path
-from evchunk.operators import lookup
 from evchunk.operators.layouts import merge_documents
 from evchunk.plans.long_store import append_derived_records, scan_long_store, write_long_store
 from evchunk.plans.nested_store import derive_append, write_nested_store
@@ -44,13 +43,3 @@ def test_nested_append_never_rewrites_documents(spark, sf001):
     by_chunk = {(r["dataset"], r["chunkindex"]): r["d"] for r in merged.collect()}
     for r in appended.collect():
         assert by_chunk[(r["dataset"], r["chunkindex"])][r["entry"]] == r["derived"]
-
-
-def test_range_join_fallback_equals_case_expression(spark, sf001, monkeypatch):
-    corrections = read_table(spark, sf001, "corrections")
-    events = spark.createDataFrame([(float(x),) for x in (-5, 0, 10.5, 79.9, 80, 1e6, float("nan"))], "npu double")
-    with_case = lookup.lookup_join(events, corrections, "pileup", "npu", "f")
-    monkeypatch.setattr(lookup, "MAX_CASE_RANGES", 1)
-    with_join = lookup.lookup_join(events, corrections, "pileup", "npu", "f")
-    norm = lambda df: sorted((str(r["npu"]), r["f"]) for r in df.collect())
-    assert norm(with_case) == norm(with_join)
