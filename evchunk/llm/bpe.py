@@ -37,12 +37,13 @@ from evchunk.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 #: Marks the end of a word inside this module; no vocabulary symbol uses it.
 WORD_END = "\0"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
+REMEMBERED_PIECES = 300_000
 NEVER = 1 << 60
 
 
-def _remember(known: dict[str, bytes], text: str, ids: bytes) -> None:
-    if len(known) >= REMEMBERED_WORDS:
+def _remember(known: dict[str, bytes], most: int, text: str, ids: bytes) -> None:
+    if len(known) >= most:
         known.clear()
     known[text] = ids
 
@@ -142,7 +143,7 @@ class PrefixEncoder:
             ids = self._words.get(word)
             if ids is None:
                 ids = np.array(self.encode_word(word), dtype="<u4").tobytes()
-                _remember(self._words, word, ids)
+                _remember(self._words, REMEMBERED_WORDS, word, ids)
             found.append(ids)
         return b"".join(found)
 
@@ -154,7 +155,7 @@ class PrefixEncoder:
             ids = pieces.get(piece)
             if ids is None:
                 ids = self._encode_piece(piece) if piece else b""
-                _remember(pieces, piece, ids)
+                _remember(pieces, REMEMBERED_PIECES, piece, ids)
             found.append(ids)
         return b"".join(found)
 
