@@ -288,7 +288,7 @@ def quarantine_bad_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- append
 def write_long_store(records: DataFrame, path: str) -> str:
     """Write long records as a store partitioned by dataset and column."""
-    return replace_table(records.sortWithinPartitions("column", "chunkindex"), path, partition_by=LONG_PARTITIONS)
+    return replace_table(records.sortWithinPartitions("dataset", "column", "chunkindex"), path, partition_by=LONG_PARTITIONS)
 
 
 def scan_long_store(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
