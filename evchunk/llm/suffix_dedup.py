@@ -11,11 +11,17 @@ strings at covered positions, about one in eleven, are ranked first.  Two suffix
 long tie have tied cover samples at that common distance, so only suffixes near a tied
 sample can have one, and only they are sorted at their full 200 bytes.
 
+Copies of a long passage have the same strings, so one block can send them for all.  Places
+chosen by the eight bytes that stand there fall on the same bytes of every copy.  Longer strings
+from those places are compared first: where an earlier block has the same one, the strings inside
+it are known to be repeated and need not be sent again.  The first block that holds a string
+always sends it.
+
 Texts are packed into compressed blocks of a few megabytes, written once.  A block sends
 each of its distinct strings once, as a hash, and gets one bit back for each.  A passage
 repeated a million times therefore never gathers in one place more than once per block.
-Samples are compared by 32 bits and their bucket, which can only let through too much; full
-strings by 64 bits and their bucket.
+Samples are compared by 32 bits and their bucket, which can only let through too much; long
+passages and full strings by 64 bits and their bucket.
 
 Defined results for odd input: a null text counts as empty; texts under 200 bytes lose
 nothing; all copies of a repeated passage go, the first included; null and repeated ids
@@ -26,6 +32,7 @@ like an output replaced.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +49,10 @@ MATCH_BYTES = 200
 COVER_PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 
+#: Length of the passages compared from places chosen by content, one place in 64.
+PASSAGE_BYTES = 450
+PLACE_BITS = 6
+
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 MIN_BUCKETS = 32
@@ -49,9 +60,8 @@ MIN_BUCKETS = 32
 SLICE = 1 << 19
 
 BLOCK_SCHEMA = "block long, n_bytes long, payload binary"
-KEYS_SCHEMA = "block long, bucket int, keys binary"
-BITS_SCHEMA = "block long, bucket int, bits binary"
-FOUND_TYPE = "array<struct<bucket:int,bits:binary>>"
+KEYS_SCHEMA = "block long, width int, bucket int, keys binary"
+BITS_SCHEMA = "block long, width int, bucket int, elsewhere binary, earlier binary"
 
 
 class WindowHash:
@@ -115,13 +125,34 @@ class BucketedKeys:
         names, starts = np.unique(b[new], return_index=True)
         self.parts = {int(n): slice(s, e) for n, s, e in zip(names, starts, np.append(starts[1:], len(self.keys)))}
 
+    def _flags(self, found: list[dict] | None, name: str) -> np.ndarray:
+        flags = np.zeros(len(self.keys), dtype=bool)
+        for row in found or ():
+            if row["width"] == self.keys.itemsize:
+                part = self.parts[row["bucket"]]
+                flags[part] = np.unpackbits(np.frombuffer(row[name], np.uint8), count=part.stop - part.start)
+        return flags
+
     def repeated(self, found: list[dict] | None) -> np.ndarray:
         """Per place, whether its key stands twice in this block or, by ``found``, in another one too."""
-        elsewhere = np.zeros(len(self.keys), dtype=bool)
-        for row in found or ():
-            part = self.parts[row["bucket"]]
-            elsewhere[part] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=part.stop - part.start)
-        return (elsewhere | self.twice_here)[self._distinct_of]
+        return (self._flags(found, "elsewhere") | self.twice_here)[self._distinct_of]
+
+    def in_earlier_block(self, found: list[dict] | None) -> np.ndarray:
+        """Per place, whether a block of lower number has its key."""
+        return self._flags(found, "earlier")[self._distinct_of]
+
+
+class Buckets(NamedTuple):
+    """How many buckets each kind of key is dealt to."""
+
+    samples: int
+    passages: int
+    suffixes: int
+
+    @classmethod
+    def for_bytes(cls, total: int) -> Buckets:
+        sizes = (4 * total * len(COVER) // COVER_PERIOD, 8 * total >> PLACE_BITS, 8 * total)
+        return cls(*(MIN_BUCKETS + size // BUCKET_BYTES for size in sizes))
 
 
 class TextBlock:
@@ -144,26 +175,54 @@ class TextBlock:
         h = np.concatenate(hashes)
         return places, BucketedKeys((h >> np.uint64(32)) % np.uint64(buckets), h.astype(np.uint32))
 
-    def suffixes(self, places: list[np.ndarray], tied: np.ndarray, buckets: int) -> tuple[list[np.ndarray], BucketedKeys]:
-        """Starts of the strings near a tied sample, per text, and the keys of those strings."""
-        near, first, second, at = [], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], 0
-        for data, samples in zip(self.texts, places):
-            of_text = samples[tied[at : at + len(samples)]]
-            at += len(samples)
+    def passages(self, buckets: int) -> tuple[list[np.ndarray], BucketedKeys]:
+        """Places chosen by content, per text, and the keys of the long strings from there."""
+        places = []
+        for data in self.texts:
+            count = max(0, len(data) - PASSAGE_BYTES + 1)
+            grams = np.ndarray(count, np.dtype("<u8"), data, strides=(1,)) if count else np.empty(0, np.uint64)
+            places.append(np.flatnonzero(_chosen(grams)))
+        return places, self._exact_keys(places, PASSAGE_BYTES, buckets)
+
+    def suffixes(self, found: list[dict] | None, buckets: Buckets) -> tuple[list[np.ndarray], list[np.ndarray], BucketedKeys]:
+        """What is left to sort once samples and passages were compared.
+
+        Per text: whether the string from each byte is known to be repeated, and the starts of those
+        to send.  Then the keys of the latter.
+        """
+        sample_places, samples = self.samples(buckets.samples)
+        passage_places, passages = self.passages(buckets.passages)
+        tied, repeated, earlier = samples.repeated(found), passages.repeated(found), passages.in_earlier_block(found)
+        known, sent, s, p = [], [], 0, 0
+        for data, near, long in zip(self.texts, sample_places, passage_places):
             count = max(0, len(data) - MATCH_BYTES + 1)
-            near.append(_covered(np.maximum(of_text - COVER_PERIOD + 1, 0), of_text + 1, count))
-            for found, hashing in zip((first, second), _hashes()):
-                found.append(hashing.at(data, near[-1], MATCH_BYTES))
-        a, b = np.concatenate(first), np.concatenate(second)
-        return near, BucketedKeys((a >> np.uint64(20)) % np.uint64(buckets), a ^ _stirred(b))
+            of_text = near[tied[s : s + len(near)]]
+            candidates = _covered(np.maximum(of_text - COVER_PERIOD + 1, 0), of_text + 1, count)
+            inside = [
+                _covered(at, at + PASSAGE_BYTES - MATCH_BYTES + 1, count)
+                for at in (long[flags[p : p + len(long)]] for flags in (repeated, earlier))
+            ]
+            known.append(inside[0])
+            sent.append(np.flatnonzero(candidates & ~inside[1]))
+            s, p = s + len(near), p + len(long)
+        return known, sent, self._exact_keys(sent, MATCH_BYTES, buckets.suffixes)
+
+    def _exact_keys(self, places: list[np.ndarray], length: int, buckets: int) -> BucketedKeys:
+        a, b = (
+            np.concatenate([np.empty(0, np.uint64), *(h.at(data, at, length) for data, at in zip(self.texts, places))])
+            for h in _hashes()
+        )
+        return BucketedKeys((a >> np.uint64(20)) % np.uint64(buckets), a ^ _stirred(b))
+
+
+def _chosen(grams: np.ndarray) -> np.ndarray:
+    return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PLACE_BITS) == 0
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Positions below ``size`` that lie in any of the ranges."""
-    steps = np.zeros(size + 1, dtype=np.int32)
-    np.add.at(steps, np.minimum(starts, size), 1)
-    np.add.at(steps, np.minimum(ends, size), -1)
-    return np.flatnonzero(np.cumsum(steps[:-1]) > 0)
+    """Per position below ``size``, whether it lies in any of the ranges."""
+    steps = np.bincount(np.minimum(starts, size), minlength=size + 1) - np.bincount(np.minimum(ends, size), minlength=size + 1)
+    return np.cumsum(steps[:-1]) > 0
 
 
 def _packed(docs: DataFrame, text: str) -> DataFrame:
@@ -171,7 +230,7 @@ def _packed(docs: DataFrame, text: str) -> DataFrame:
 
     def payload(batch: pa.RecordBatch) -> bytes:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 7))) as writer:
             writer.write_batch(batch)
         return sink.getvalue().to_pybytes()
 
@@ -194,36 +253,43 @@ def _packed(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _key_rows(block: int, keys: BucketedKeys) -> pa.RecordBatch:
-    rows = [[block] * len(keys.parts), list(keys.parts), [keys.keys[part].tobytes() for part in keys.parts.values()]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(v, t) for v, t in zip(rows, (pa.int64(), pa.int32(), pa.binary()))], names=["block", "bucket", "keys"]
-    )
+    n = len(keys.parts)
+    rows = [[block] * n, [keys.keys.itemsize] * n, list(keys.parts), [keys.keys[part].tobytes() for part in keys.parts.values()]]
+    types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows, types)], names=["block", "width", "bucket", "keys"])
 
 
-def _found_in_other_blocks(keys: DataFrame, kind: type) -> DataFrame:
-    """Sort one bucket at a time and tell each block, bit by bit, which of its keys another block has too.
+def _found_in_other_blocks(keys: DataFrame) -> DataFrame:
+    """Sort one bucket at a time and tell each block, bit by bit, which of its keys another or an earlier block has too.
 
-    Rows out: ``block`` and ``found``, the bits by bucket.  A block's keys in a bucket are distinct.
+    Rows out: ``block`` and ``found``, the bits by width and bucket.  A block's keys in a bucket are distinct.
     """
 
     def sort_bucket(bucket: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(k.as_py(), kind) for k in bucket.column("keys")]
+        bucket = bucket.sort_by("block")
+        kind = np.dtype(f"u{bucket.column('width')[0].as_py()}")
+        parts = [np.frombuffer(k.as_buffer(), kind) for k in bucket.column("keys")]
         together = np.concatenate(parts)
-        order = np.argsort(together)
+        order = np.argsort(together, kind="stable")
         ranked = together[order]
         tie = ranked[1:] == ranked[:-1]
-        tied = np.zeros(len(ranked), dtype=bool)
-        tied[order[1:][tie]] = True
-        tied[order[:-1][tie]] = True
+        earlier = np.zeros(len(ranked), dtype=bool)
+        earlier[order[1:][tie]] = True
+        elsewhere = earlier.copy()
+        elsewhere[order[:-1][tie]] = True
         ends = np.cumsum([len(p) for p in parts])
-        bits = [np.packbits(tied[e - len(p) : e]).tobytes() for p, e in zip(parts, ends)]
-        return pa.table([bucket.column("block"), bucket.column("bucket"), pa.array(bits, pa.binary())], ["block", "bucket", "bits"])
+        bits = [
+            pa.array([np.packbits(flags[e - len(p) : e]).tobytes() for p, e in zip(parts, ends)], pa.binary())
+            for flags in (elsewhere, earlier)
+        ]
+        columns = [bucket.column(c) for c in ("block", "width", "bucket")]
+        return pa.table([*columns, *bits], ["block", "width", "bucket", "elsewhere", "earlier"])
 
     return (
-        keys.groupBy("bucket")
+        keys.groupBy("width", "bucket")
         .applyInArrow(sort_bucket, BITS_SCHEMA)
         .groupBy("block")
-        .agg(F.collect_list(F.struct("bucket", "bits")).alias("found"))
+        .agg(F.collect_list(F.struct("width", "bucket", "elsewhere", "earlier")).alias("found"))
     )
 
 
@@ -237,30 +303,29 @@ def without_repeats(docs: DataFrame, text: str = "text", as_bytes: bool = False)
     counts = ("n_bytes", "n_removed", "n_spans")
     docs = docs.drop(*[c for c in counts if c != text]).withColumn(text, F.col(text).cast("string"))
     blocks = _packed(docs, text)
-    total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    sample_buckets = MIN_BUCKETS + 4 * total * len(COVER) // COVER_PERIOD // BUCKET_BYTES
-    suffix_buckets = MIN_BUCKETS + 8 * total // BUCKET_BYTES
+    buckets = Buckets.for_bytes(blocks.agg(F.sum("n_bytes")).first()[0] or 0)
 
     def sample_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, payload in _rows(batches, "block", "payload"):
-            yield _key_rows(block, TextBlock(payload, text).samples(sample_buckets)[1])
+            texts = TextBlock(payload, text)
+            yield _key_rows(block, texts.samples(buckets.samples)[1])
+            yield _key_rows(block, texts.passages(buckets.passages)[1])
 
     def suffix_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, payload, tied in _rows(batches, "block", "payload", "found"):
-            texts = TextBlock(payload, text)
-            places, samples = texts.samples(sample_buckets)
-            yield _key_rows(block, texts.suffixes(places, samples.repeated(tied), suffix_buckets)[1])
+        for block, payload, found in _rows(batches, "block", "payload", "found"):
+            yield _key_rows(block, TextBlock(payload, text).suffixes(found, buckets)[2])
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for payload, tied, found in _rows(batches, "payload", "found", "found_suffixes"):
+        for payload, found, found_suffixes in _rows(batches, "payload", "found", "found_suffixes"):
             texts = TextBlock(payload, text)
-            places, samples = texts.samples(sample_buckets)
-            near, suffixes = texts.suffixes(places, samples.repeated(tied), suffix_buckets)
-            repeated, at = suffixes.repeated(found), 0
+            known, sent, suffixes = texts.suffixes(found, buckets)
+            repeated, at = suffixes.repeated(found_suffixes), 0
             remaining, numbers = [], []
-            for data, starts in zip(texts.texts, near):
-                starts, at = starts[repeated[at : at + len(starts)]], at + len(starts)
-                gone = _covered(starts, starts + MATCH_BYTES, len(data))
+            for data, starts, places in zip(texts.texts, known, sent):
+                starts[places[repeated[at : at + len(places)]]] = True
+                at += len(places)
+                starts = np.flatnonzero(starts)
+                gone = np.flatnonzero(_covered(starts, starts + MATCH_BYTES, len(data)))
                 left = np.delete(data, gone).tobytes()
                 remaining.append(left if as_bytes else left.decode(errors="ignore"))
                 numbers.append((len(data), len(gone), int(np.count_nonzero(np.diff(gone) > 1)) + bool(len(gone))))
@@ -270,12 +335,10 @@ def without_repeats(docs: DataFrame, text: str = "text", as_bytes: bool = False)
             yield pa.RecordBatch.from_arrays([*others, *new], names=[*others_kept, text, *counts])
 
     others_kept = [c for c in docs.columns if c != text]
-    tied_samples = stored(_found_in_other_blocks(blocks.mapInArrow(sample_keys, KEYS_SCHEMA), np.uint32), "tied-samples")
-    with_ties = blocks.join(tied_samples, "block", "left")
-    repeated = stored(
-        _found_in_other_blocks(with_ties.mapInArrow(suffix_keys, KEYS_SCHEMA), np.uint64), "repeated-strings"
-    ).withColumnRenamed("found", "found_suffixes")
-    both = tied_samples.join(repeated, "block", "left")
+    tied = stored(_found_in_other_blocks(blocks.mapInArrow(sample_keys, KEYS_SCHEMA)), "tied-samples")
+    suffixes = blocks.join(tied, "block", "left").mapInArrow(suffix_keys, KEYS_SCHEMA)
+    repeated = stored(_found_in_other_blocks(suffixes), "repeated-strings").withColumnRenamed("found", "found_suffixes")
+    both = tied.join(repeated, "block", "left")
     schema = docs.select(
         *[f"`{c}`" for c in others_kept],
         F.lit("").cast("binary" if as_bytes else "string").alias(text),

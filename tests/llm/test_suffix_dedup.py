@@ -48,3 +48,20 @@ def test_columns_stay(spark):
     assert out.columns == docs.columns
     assert sorted(map(tuple, out.collect()), key=str) == [(1, "", 7), (2, "end", 8), (None, "", None)]
     assert documents_without_repeats(docs.limit(0)).count() == 0
+
+
+def test_pieces_of_long_passages(spark, monkeypatch):
+    """Long copies, cut and altered copies of them, and short pieces that only they contain."""
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 3000)
+    random.seed(8)
+    long = [letters(4000) for _ in range(3)]
+    texts = [*long, long[0], long[1] + letters(10) + long[1][900:2500]]
+    for _ in range(40):
+        source = random.choice(long)
+        start = random.randrange(3700)
+        piece = source[start : start + random.choice((150, 230, 400, 900, 3000))]
+        middle = len(piece) // 3
+        texts.append(letters(random.randrange(90)) + piece[:middle] + random.choice(("", "#")) + piece[middle:])
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    got = without_repeats(docs, as_bytes=True).collect()
+    assert sorted((r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["text"]).hexdigest()) for r in got) == plain(texts)
