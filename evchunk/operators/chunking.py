@@ -149,9 +149,15 @@ def load_event_store(
     return event_store(spark, manifest, events, sample_set, n)
 
 
-def chunk_assignment(store: DataFrame) -> DataFrame:
-    """The labels of each event: dataset, file_id, src_entry, chunkindex, entry."""
-    return store.select("dataset", "file_id", "src_entry", "chunkindex", "entry")
+def labelled_events(spark: SparkSession, tables_dir: str, sample_set: str = DEFAULT_SAMPLE_SET) -> DataFrame:
+    """The events of a sample set with their dataset, for analyses that need no chunk number.
+
+    Lazy, and reads the events once: chunk numbers would take a count of each file's events first.
+    Columns as in the event store, without ``chunkindex`` and ``entry``.
+    """
+    files = listed_files(read_table(spark, tables_dir, "sample_files"), sample_set).select("file_id", "dataset")
+    events = read_table(spark, tables_dir, "collision_events").withColumnRenamed("entry", "src_entry")
+    return events.join(files, "file_id").select("dataset", *events.columns)
 
 
 def rechunk(spark: SparkSession, store: DataFrame, m: int) -> DataFrame:

@@ -144,6 +144,11 @@ def list_columns(docs: DataFrame) -> DataFrame:
     return docs.select(*CHUNK_KEY, F.explode(F.map_keys("columns")).alias("column")).distinct()
 
 
+def only_columns(docs: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Documents whose maps keep the named entries only; a document with none of them stays, empty."""
+    return docs.withColumn("columns", F.map_filter("columns", lambda k, v: k.isin(list(names))))
+
+
 def merge_documents(docs: DataFrame) -> DataFrame:
     """N -> one merged document per chunk: the union of keys, the latest written entry winning.
 
@@ -181,16 +186,20 @@ def merge_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def merged_entries(merged: DataFrame) -> DataFrame:
-    """One row per (dataset, chunkindex, column) of merged documents, with its write time and size."""
-    return merged.select(
+def merged_entries(docs: DataFrame) -> DataFrame:
+    """One row per (dataset, chunkindex, column) of the merged documents, with its write time and size.
+
+    Entries are reduced to their sizes before the shuffle.
+    """
+    sizes = docs.withColumn("columns", F.map_from_arrays(F.map_keys("columns"), F.map_values("columns")["size"]))
+    return merge_documents(sizes).select(
         *CHUNK_KEY,
         F.explode("columns").alias("column", "data"),
         "written",
     ).select(
         *CHUNK_KEY, "column",
         F.element_at("written", F.col("column")).alias("written_at"),
-        F.col("data.size").alias("size"),
+        F.col("data").alias("size"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from evchunk.context import checked_broadcast, scratch_path
 from evchunk.errors import ColumnRequestError
-from evchunk.operators.chunking import EVENT_STORE_CTE, load_event_store
+from evchunk.operators.chunking import EVENT_STORE_CTE, labelled_events
 from evchunk.operators.histogram import (
     ANALYSIS_COLUMNS,
     add_histograms,
@@ -64,13 +64,13 @@ def ordered_hist(df: DataFrame, keys: Sequence[str] = ("dataset", "bin")) -> Dat
 
 def run_analysis_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The end-to-end analysis over the store, returned lazily (nothing saved)."""
-    store = load_event_store(spark, tables_dir)
+    store = labelled_events(spark, tables_dir)
     return ordered_hist(run_analysis(store, ANALYSIS_COLUMNS))
 
 
 def analysis_job(spark: SparkSession, tables_dir: str, result_path: str | None = None) -> DataFrame:
     """Histogram the store and save the merged result as a table; return it read back."""
-    store = load_event_store(spark, tables_dir)
+    store = labelled_events(spark, tables_dir)
     hist = ordered_hist(run_analysis(store, ANALYSIS_COLUMNS))
     path = result_path or scratch_path(spark, "analysis-result")
     return save_result(hist, path)
@@ -78,7 +78,7 @@ def analysis_job(spark: SparkSession, tables_dir: str, result_path: str | None =
 
 def save_result_job(spark: SparkSession, tables_dir: str, result_path: str | None = None) -> DataFrame:
     """Save the analysis result twice to one location (the second replaces the first)."""
-    store = load_event_store(spark, tables_dir)
+    store = labelled_events(spark, tables_dir)
     hist = ordered_hist(run_analysis(store, ANALYSIS_COLUMNS))
     path = result_path or scratch_path(spark, "saved-result")
     save_result(hist, path)
@@ -87,7 +87,7 @@ def save_result_job(spark: SparkSession, tables_dir: str, result_path: str | Non
 
 def two_axis_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jet mass and jet multiplicity per dataset, after the analysis cut."""
-    store = load_event_store(spark, tables_dir)
+    store = labelled_events(spark, tables_dir)
     h = fill_histogram(
         store,
         [MASS_AXIS],

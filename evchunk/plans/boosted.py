@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from evchunk.functions.binning import Axis
 from evchunk.functions.bits import bit_is_set
 from evchunk.functions.predicates import num_ge, num_lt
-from evchunk.operators.chunking import load_event_store
+from evchunk.operators.chunking import labelled_events
 from evchunk.operators.histogram import fill_histogram
 from evchunk.operators.lookup import with_factor
 from evchunk.plans.analysis import check_columns
@@ -92,7 +92,7 @@ class BoostedProcessor:
 
 
 def boosted_processor_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = load_event_store(spark, tables_dir)
+    store = labelled_events(spark, tables_dir)
     processor = BoostedProcessor(read_table(spark, tables_dir, "corrections"))
     scan = store.select("dataset", *check_columns(store, processor.columns))
     return processor.process(scan).select("dataset", "region", "bin", "n", "sumw", "sumw2")

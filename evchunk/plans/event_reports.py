@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from evchunk.functions.binning import MASS_AXIS
 from evchunk.functions.predicates import num_ge
 from evchunk.operators import reports
-from evchunk.operators.chunking import EVENT_STORE_CTE, load_event_store
+from evchunk.operators.chunking import EVENT_STORE_CTE, labelled_events, load_event_store
 from evchunk.operators.histogram import analysis_selection, fill_histogram
 from evchunk.operators.histogram import profile_histogram as weighted_profile
 from evchunk.operators.lookup import with_factor
@@ -23,6 +23,10 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_event_store(spark, tables_dir)
 
 
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return labelled_events(spark, tables_dir)
+
+
 def column_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.column_quality_report(_store(spark, tables_dir))
 
@@ -32,19 +36,19 @@ def column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trigger_bit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.trigger_bit_counts(_store(spark, tables_dir))
+    return reports.trigger_bit_counts(_events(spark, tables_dir))
 
 
 def dedupe_overlap_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dedupe_overlap_events(_store(spark, tables_dir))
+    return reports.dedupe_overlap_events(_events(spark, tables_dir))
 
 
 def run_lumi_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.run_lumi_counts(_store(spark, tables_dir))
+    return reports.run_lumi_counts(_events(spark, tables_dir))
 
 
 def sum_of_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sum_of_weights(_store(spark, tables_dir))
+    return reports.sum_of_weights(_events(spark, tables_dir))
 
 
 def top_jet_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def top_jet_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cutflow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cutflow(_store(spark, tables_dir))
+    return reports.cutflow(_events(spark, tables_dir))
 
 
 def met_variations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,16 +64,16 @@ def met_variations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pileup_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.pileup_weights(_store(spark, tables_dir))
+    return reports.pileup_weights(_events(spark, tables_dir))
 
 
 def trigger_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.trigger_efficiency(_store(spark, tables_dir))
+    return reports.trigger_efficiency(_events(spark, tables_dir))
 
 
 def profile_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted mean N2 substructure per jet-mass bin, after the analysis cut."""
-    store = _store(spark, tables_dir)
+    store = _events(spark, tables_dir)
     n2 = F.col("AK8Puppijet0_N2sdb1")
     selected = store.where(analysis_selection() & ~F.isnan(n2))
     p = weighted_profile(selected, MASS_AXIS, "AK8Puppijet0_N2sdb1", F.col("scale1fb"))
@@ -92,7 +96,7 @@ def systematic_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each event is expanded into the variations whose moved pt cut it passes (a
     generator, no shuffle), then all variations are histogrammed together.
     """
-    store = _store(spark, tables_dir)
+    store = _events(spark, tables_dir)
     sim = store.where((F.col("runNum") == 1) & (F.col("passJson") == 1))
     passing = F.filter(
         F.array(*[F.struct(F.lit(v).alias("v"), F.col(c).alias("pt")) for v, c in JET_VARIATIONS]),
@@ -107,7 +111,7 @@ def systematic_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corrected_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mass histogram with simulation weighted by trigger and pile-up factors."""
-    store = _store(spark, tables_dir)
+    store = _events(spark, tables_dir)
     corrections = read_table(spark, tables_dir, "corrections")
     selected = store.where(analysis_selection())
     selected = with_factor(selected, corrections, "trigger_sf", "AK8Puppijet0_pt", "_trigger")

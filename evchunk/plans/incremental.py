@@ -4,9 +4,9 @@ The saved result is a folder holding two tables written together: ``hist``
 (the histogram) and ``files`` (the ids of the files it counts).  An update
 histograms only the store events of listed files not yet counted, adds them
 to the saved rows per (dataset, bin), and writes the new ``hist`` and ``files``
-side by side into a staging folder that replaces the old one in a single
-rename.  A run that stops before the rename leaves the old result and ledger
-as they were, so rerunning never counts a file twice.
+side by side into a staging folder that replaces the old one.  A run that stops
+at any point leaves the old result with its ledger or the new one with its own,
+so rerunning never counts a file twice and never loses one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from evchunk.context import checked_broadcast
 from evchunk.operators.histogram import add_histograms, mass_histogram
-from evchunk.sources.store import path_exists, swap_in
+from evchunk.sources.store import restore_replaced, swap_in
 
 HIST_KEYS = ("dataset", "bin")
 
@@ -29,7 +29,7 @@ def first_listing(manifest: DataFrame) -> DataFrame:
 
 
 def read_saved(spark: SparkSession, result_path: str) -> tuple[DataFrame | None, DataFrame | None]:
-    if not path_exists(spark, result_path):
+    if not restore_replaced(spark, result_path):
         return None, None
     return spark.read.parquet(f"{result_path}/hist"), spark.read.parquet(f"{result_path}/files")
 
@@ -51,7 +51,7 @@ def update_result(
     new_hist = mass_histogram(new_events).select("dataset", "bin", "n", "sumw", "sumw2")
     merged = new_hist if hist is None else add_histograms(hist.unionByName(new_hist), list(HIST_KEYS))
     files = todo if counted is None else counted.unionByName(todo)
-    # Both tables go into one new folder that replaces the old one with a single rename.
+    # Both tables go into one new folder that replaces the old one.
     folder = f"{result_path}.stage-{uuid.uuid4().hex[:12]}"
     merged.write.parquet(f"{folder}/hist")
     files.write.parquet(f"{folder}/files")

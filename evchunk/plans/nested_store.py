@@ -46,7 +46,7 @@ def list_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layouts.merged_entries(layouts.merge_documents(_docs(spark, tables_dir)))
+    return layouts.merged_entries(_docs(spark, tables_dir))
 
 
 EXPAND_DTYPES = {"AK4Puppijet1_dPhi08": "float32", "nphoLoose": "int32", "AK8Puppijet0_pt": "float32"}
@@ -61,7 +61,7 @@ def expand_nested(
     with the offending column and reason.
     """
     names = list(dtypes)
-    merged = layouts.merge_documents(layouts.filter_has_column(docs, names))
+    merged = layouts.merge_documents(layouts.only_columns(docs, names))
     chunks = layouts.chunk_length_problems(layouts.nested_to_chunks(merged, names), names)
     if quarantine_path is not None:
         chunks = chunks.checkpoint(eager=True)
@@ -183,7 +183,7 @@ def map_chunks(
 
 def map_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User code per merged chunk; failing chunks are reported, the rest returned exploded."""
-    merged = layouts.merge_documents(_docs(spark, tables_dir))
+    merged = layouts.merge_documents(layouts.only_columns(_docs(spark, tables_dir), DERIVE_INPUTS))
     mapped = map_chunks(merged, DERIVE_INPUTS, sum_of_inputs).checkpoint(eager=True)
     replace_table(
         mapped.where(F.col("error").isNotNull()).select(*CHUNK_KEY, "error"),
@@ -206,7 +206,7 @@ def derive_append(spark: SparkSession, store_path: str, report_path: str) -> Dat
     """
     docs = scan_store(spark, store_path)
     latest = docs.agg(F.max("written_at")).first()[0]
-    merged = layouts.merge_documents(layouts.filter_has_column(docs, DERIVE_INPUTS))
+    merged = layouts.merge_documents(layouts.only_columns(layouts.filter_has_column(docs, DERIVE_INPUTS), DERIVE_INPUTS))
     names = list(DERIVE_INPUTS)
     chunks = layouts.chunk_length_problems(layouts.nested_to_chunks(merged, names), names).checkpoint(eager=True)
     replace_table(layouts.quarantine_rows(chunks), report_path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evchunk.functions.predicates import num_gt, num_range
-from evchunk.operators.chunking import load_event_store
+from evchunk.operators.chunking import labelled_events
 from evchunk.operators.fitting import iterate_peak
 from evchunk.operators.histogram import analysis_selection, rebin_min_content
 from evchunk.operators.sketches import approx_distinct, approx_quantiles
@@ -15,7 +15,7 @@ from evchunk.plans.analysis import analysis_job
 
 def approx_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jet-mass deciles per dataset over events with positive mass, for choosing bin edges."""
-    store = load_event_store(spark, tables_dir)
+    store = labelled_events(spark, tables_dir)
     msd = store.where(num_gt("AK8Puppijet0_msd", 0.0)).select("dataset", "AK8Puppijet0_msd")
     q = approx_quantiles(msd, "AK8Puppijet0_msd")
     return q.select("dataset", "q", F.col("AK8Puppijet0_msd_q").alias("msd_q"))
@@ -23,13 +23,13 @@ def approx_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct physical events (runNum, lumi, evt) per dataset."""
-    store = load_event_store(spark, tables_dir)
+    store = labelled_events(spark, tables_dir)
     return approx_distinct(store, ["runNum", "lumi", "evt"])
 
 
 def peak_fit_iterative_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each simulated sample's jet-mass peak by iterated two-sigma windows (unweighted)."""
-    store = load_event_store(spark, tables_dir)
+    store = labelled_events(spark, tables_dir)
     selected = store.where(
         (F.col("runNum") == 1) & analysis_selection() & num_range("AK8Puppijet0_msd", 40.0, 201.0)
     ).select("dataset", "AK8Puppijet0_msd")

@@ -8,6 +8,7 @@ the write has succeeded, so a failed load never destroys the table it replaces.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -35,7 +36,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the same call (an old copy or a stage)."""
+    """Delete a stage that this run wrote."""
     fs, hpath, _ = _fs(spark, path)
     fs.delete(hpath, True)
 
@@ -56,49 +57,41 @@ def stage_table(
 
 
 def swap_in(spark: SparkSession, stage: str, path: str) -> str:
-    """Make a complete staged table visible at ``path``, replacing what was there."""
+    """Make a complete staged table visible at ``path``; what was there stays beside it.
+
+    The replaced version is named ``<path>.old-<time>`` and is its owner's to delete.  A run that
+    stops between the two renames leaves it there, and :func:`restore_replaced` puts it back.
+    """
     path = path.rstrip("/")
-    old = f"{path}.old-{uuid.uuid4().hex[:12]}"
-    had_old = path_exists(spark, path)
-    if had_old:
-        _rename(spark, path, old)
+    if path_exists(spark, path):
+        _rename(spark, path, f"{path}.old-{time.time_ns():020d}")
     _rename(spark, stage, path)
-    if had_old:
-        _delete_own(spark, old)
     return path
 
 
+def restore_replaced(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path``, after undoing a replacement that stopped half-way."""
+    path = path.rstrip("/")
+    fs, hpath, _ = _fs(spark, path)
+    if fs.exists(hpath):
+        return True
+    parent = hpath.getParent()
+    prefix = f"{hpath.getName()}.old-"
+    found = [f.getPath().getName() for f in fs.listStatus(parent)] if fs.exists(parent) else []
+    replaced = sorted(name for name in found if name.startswith(prefix))
+    if replaced:
+        _rename(spark, f"{parent}/{replaced[-1]}", path)
+    return bool(replaced)
+
+
 def discard_stage(spark: SparkSession, stage: str) -> None:
     """Remove a staging folder written by :func:`stage_table` in this run."""
     _delete_own(spark, stage)
 
 
-def replace_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    fmt: str = "parquet",
-    options: dict | None = None,
-) -> str:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
     """Write ``df`` to ``path``, replacing what is there only after the write succeeds."""
-    spark = df.sparkSession
-    path = path.rstrip("/")
-    tag = uuid.uuid4().hex[:12]
-    stage = f"{path}.stage-{tag}"
-    writer = df.write.format(fmt).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.save(stage)
-    old = f"{path}.old-{tag}"
-    had_old = path_exists(spark, path)
-    if had_old:
-        _rename(spark, path, old)
-    _rename(spark, stage, path)
-    if had_old:
-        _delete_own(spark, old)
-    return path
+    return swap_in(df.sparkSession, stage_table(df, path, partition_by, fmt), path)
 
 
 def append_table(
@@ -131,6 +124,7 @@ def scan_store(
     (partition pruning and Parquet filter pushdown) and only the named columns
     are read.
     """
+    restore_replaced(spark, path)
     reader = spark.read.format(fmt).option("mergeSchema", "true")
     inferred = reader.load(path).schema
     fields = [
@@ -152,5 +146,6 @@ def save_result(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """A saved result, also after a stop while it was being replaced."""
+    restore_replaced(spark, path)
     return spark.read.parquet(path)
-

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evchunk.sources.store import replace_table, restore_replaced
+
 
 class UpsertTable:
     def __init__(self, path: str, keys: Sequence[str]):
@@ -29,23 +31,22 @@ class UpsertTable:
         )
 
     def compact(self, spark: SparkSession) -> None:
-        """Fold all batches into one holding the current row per key (batch id kept at the newest).
+        """Fold all batches but the newest into one, numbered -1, holding the current row per key.
 
-        The folded table is written beside the target and swapped in by rename,
-        so a failed compaction leaves the batches as they were.
+        The newest batch keeps its number and rows, since the stream may write it again after a
+        restart.  The replaced table stays beside the new one until its owner deletes it.
         """
-        from evchunk.sources.store import _delete_own, replace_table
-
+        restore_replaced(spark, self.path)
         raw = spark.read.parquet(self.path)
         newest = raw.agg(F.max("_batch")).first()[0]
-        current = self.read(spark).withColumn("_batch", F.lit(int(newest)))
-        replace_table(current, self.path + ".compacted")
-        folded = spark.read.parquet(self.path + ".compacted")
-        replace_table(folded, self.path, partition_by=("_batch",))
-        _delete_own(spark, self.path + ".compacted")
+        older = self._current(raw.where(F.col("_batch") < newest)).withColumn("_batch", F.lit(-1))
+        replace_table(older.unionByName(raw.where(F.col("_batch") == newest)), self.path, partition_by=("_batch",))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        raw = spark.read.parquet(self.path)
+        restore_replaced(spark, self.path)
+        return self._current(spark.read.parquet(self.path))
+
+    def _current(self, raw: DataFrame) -> DataFrame:
         values = [c for c in raw.columns if c not in self.keys and c != "_batch"]
         latest = raw.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("_batch")).alias("_v")

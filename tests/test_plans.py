@@ -2,7 +2,7 @@ import re
 
 from evchunk.context import scratch_path
 from evchunk.operators.histogram import ANALYSIS_COLUMNS
-from evchunk.plans import event_reports
+from evchunk.plans import event_reports, nested_store
 from evchunk.plans.analysis import run_analysis, run_analysis_query
 from evchunk.plans.ingest import ingest_events
 from evchunk.sources.store import scan_store
@@ -38,6 +38,22 @@ def test_lazy_store_analysis_scans_events_with_the_file_id_only_extra(spark, sf0
     assert "BroadcastHashJoin" in plan
 
 
+def test_analysis_is_built_without_a_job(spark, sf001):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("build", "building the analysis")
+    run_analysis_query(spark, sf001)
+    # Reading a Parquet schema is the only thing that may run while a query is built.
+    schema_reads = 2
+    assert len(tracker.getJobIdsForGroup("build")) <= schema_reads
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_merging_documents_shuffles_sizes_only(spark, sf001, capsys):
+    plan = _plan(nested_store.merge_columns_job(spark, sf001), capsys)
+    before_merge = plan.split("collect_list")[0]
+    assert re.search(r"map_values\(columns#\d+\)\.size", before_merge)
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf001, capsys):
     plan = _plan(event_reports.top_jet_events(spark, sf001), capsys)
     assert "WindowGroupLimit" in plan and "Partial" in plan

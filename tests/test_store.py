@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evchunk.context import scratch_path
+from evchunk.sources import store
 from evchunk.sources.store import append_table, replace_table, scan_store
 
 
@@ -28,3 +29,26 @@ def test_scan_merges_schemas_of_separate_writes(spark):
     append_table(spark.createDataFrame([("b", 2.0)], "dataset string, y double"), path, partition_by=("dataset",))
     rows = {r["dataset"]: (r["x"], r["y"]) for r in scan_store(spark, path).collect()}
     assert rows == {"a": (1.0, None), "b": (None, 2.0)}
+
+
+def test_a_stop_at_either_rename_leaves_a_readable_table(spark, monkeypatch):
+    rename = store._rename
+    for step, expected in ((1, 3), (2, 3), (3, 5)):
+        path = scratch_path(spark, f"stopped-{step}")
+        replace_table(spark.range(3), path)
+        calls = []
+
+        def stopping(*args):
+            calls.append(args)
+            if len(calls) == step:
+                raise OSError("stopped by the test")
+            rename(*args)
+
+        monkeypatch.setattr(store, "_rename", stopping)
+        if step < 3:
+            with pytest.raises(OSError):
+                replace_table(spark.range(5), path)
+        else:
+            replace_table(spark.range(5), path)
+        monkeypatch.setattr(store, "_rename", rename)
+        assert scan_store(spark, path).count() == expected

@@ -34,5 +34,8 @@ def test_compacting_the_upsert_table_keeps_current_rows(spark):
     before = sorted(tuple(r) for r in target.read(spark).collect())
     target.compact(spark)
     assert sorted(tuple(r) for r in target.read(spark).collect()) == before == [(1, 11), (2, 20)]
+    # After a restart the stream writes its newest batch again.
+    target.write_batch(spark.createDataFrame([(1, 11)], "k int, v int"), 1)
+    assert sorted(tuple(r) for r in target.read(spark).collect()) == before
     target.write_batch(spark.createDataFrame([(2, 21)], "k int, v int"), 2)
     assert sorted(tuple(r) for r in target.read(spark).collect()) == [(1, 11), (2, 21)]
