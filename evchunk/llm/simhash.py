@@ -234,9 +234,12 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     copy = F.xxhash64(F.col(text))
     rows = docs.select(F.col(key).alias("_key"), copy.alias("_copy"), F.col(text).alias("text"))
     marked = stored(with_fingerprints(rows), "simhash-fingerprints")
-    groups = fingerprint_groups(marked.select("fingerprint").distinct())
-    smallest = F.min(F.struct(F.col("_key").isNull().alias("missing"), "_key", "_copy")).alias("first")
-    first = stored(marked.join(groups, "fingerprint").groupBy("group").agg(smallest).select("first._key", "first._copy"), "simhash-kept")
+    # Copies share a fingerprint, so the smallest row of each is found before anything is joined.
+    smallest = F.min(F.struct(F.col("_key").isNull().alias("missing"), "_key", "_copy"))
+    distinct = stored(marked.groupBy("fingerprint").agg(smallest.alias("first")), "simhash-distinct")
+    groups = fingerprint_groups(distinct.select("fingerprint"))
+    of_group = distinct.join(groups, "fingerprint").groupBy("group").agg(F.min("first").alias("first"))
+    first = stored(of_group.select("first._key", "first._copy"), "simhash-kept")
     kept = docs.join(first, F.col(key).eqNullSafe(F.col("_key")) & (copy == F.col("_copy")), "left_semi")
     has_equal_rows = marked.groupBy("_key", "_copy").count().where("count > 1")
     return kept if has_equal_rows.isEmpty() else kept.dropDuplicates([key, text])
