@@ -108,8 +108,10 @@ def trigger_bit_counts(store: DataFrame, mask: str = "triggerBits") -> DataFrame
 STREAM_PRIORITY = ("jetstream_2026a", "jetstream_2026b", "mustream_2026a", "mustream_2026b")
 
 
-def dedupe_overlap_events(store: DataFrame, priority: Sequence[str] = STREAM_PRIORITY) -> DataFrame:
-    """One row per recorded event (runNum, lumi, evt) of the data streams.
+def dedupe_overlap_events(
+    store: DataFrame, priority: Sequence[str] = STREAM_PRIORITY, carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per recorded event (runNum, lumi, evt) of the data streams, with the ``carried`` columns of the copy kept.
 
     The copy kept is from the first stream present in ``priority``, then the
     smallest (file_id, src_entry).  One aggregation keyed by the event: each
@@ -120,7 +122,7 @@ def dedupe_overlap_events(store: DataFrame, priority: Sequence[str] = STREAM_PRI
     for i, name in reversed(list(enumerate(priority))):
         rank = F.when(F.col("dataset") == name, F.lit(i)).otherwise(rank)
     data = store.where(F.col("runNum") != 1)
-    best = F.min(F.struct(rank.alias("r"), "file_id", "src_entry", "dataset"))
+    best = F.min(F.struct(rank.alias("r"), "file_id", "src_entry", "dataset", *carried))
     agg = data.groupBy("runNum", "lumi", "evt").agg(
         best.alias("k"), F.count(F.lit(1)).alias("n_copies")
     )
@@ -130,6 +132,7 @@ def dedupe_overlap_events(store: DataFrame, priority: Sequence[str] = STREAM_PRI
         F.col("k.file_id").alias("file_id"),
         F.col("k.src_entry").alias("src_entry"),
         "n_copies",
+        *[F.col(f"k.{c}").alias(c) for c in carried],
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evchunk.context import scratch_path
@@ -297,6 +297,15 @@ def scan_long_store(spark: SparkSession, path: str, names: Sequence[str] | None
     return scan_store(spark, path, where=where)
 
 
+def after_stored_records(store: DataFrame) -> tuple[Column, Column]:
+    """``record_id`` and ``written_at`` for new records: above every stored id, and after every stored write."""
+    last = store.agg(F.max("record_id").alias("id"), F.max("written_at").alias("at")).first()
+    written_at = F.localtimestamp()
+    if last["at"] is not None:
+        written_at = F.greatest(written_at, F.lit(str(last["at"])).cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND"))
+    return F.lit(int(last["id"] or 0) + 1) + F.monotonically_increasing_id(), written_at
+
+
 def append_derived_records(
     spark: SparkSession, store_path: str, report_path: str, a: str = "AK4Puppijet1_dPhi08",
     b: str = "nphoLoose", name: str = "derived",
@@ -309,16 +318,13 @@ def append_derived_records(
     values of the derived chunks, read back, one row per event.
     """
     store = scan_long_store(spark, store_path)
-    stamp = store.agg(F.max("record_id").alias("max_id"), F.max("written_at").alias("max_at")).first()
+    record_id, written_at = after_stored_records(store)
     chunks = layouts.chunk_length_problems(layouts.assemble_long(store, [a, b], every_chunk=True), [a, b]).checkpoint(eager=True)
     replace_table(layouts.quarantine_rows(chunks), report_path)
     good = chunks.where(F.size("_problems") == 0)
     values = F.zip_with(payload_as_double(F.col(a)), payload_as_double(F.col(b)), lambda x, y: x + y)
-    written_at = F.greatest(
-        F.localtimestamp(), F.lit(str(stamp["max_at"])).cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND")
-    ) if stamp["max_at"] is not None else F.localtimestamp()
     new = good.select(
-        (F.lit(int(stamp["max_id"] or 0) + 1) + F.monotonically_increasing_id()).alias("record_id"),
+        record_id.alias("record_id"),
         *CHUNK_KEY,
         F.lit(name).alias("column"),
         F.struct(
