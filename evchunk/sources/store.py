@@ -8,11 +8,12 @@ the write has succeeded, so a failed load never destroys the table it replaces.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Local files are named with one slash or three after the scheme; here, always with one.
+LOCAL_START, ONE_SLASH = "^file:/+", "file:/"
+
+
+def file_uri(spark: SparkSession, path: str) -> str | None:
+    """A file's URI, the same as :func:`row_file_uri` gives for its rows; none if it does not exist."""
+    fs, hpath, _ = _fs(spark, path)
+    return re.sub(LOCAL_START, ONE_SLASH, fs.makeQualified(hpath).toUri().toString()) if fs.exists(hpath) else None
+
+
+def row_file_uri() -> Column:
+    """URI of the file that a row was read from."""
+    return F.regexp_replace("_metadata.file_path", LOCAL_START, ONE_SLASH)
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, hsrc, jvm = _fs(spark, src)
     if not fs.rename(hsrc, jvm.org.apache.hadoop.fs.Path(dst)):
