@@ -10,6 +10,11 @@ Inside the container, elements that are never article text are left out by tag,
 class name: menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments.
 
+Class names also tell how a page is laid out (``content-sidebar-wrap``) or what an article is
+about (``category-social``).  A name therefore never drops an article, nor an element that holds
+most of the running text or an article of some length; teasers beside a longer article do not save
+their box.  Reader comments can outweigh the article; they are known by following it.
+
 Defined results for odd input: null or empty html, and pages without running text, give
 an empty text; a null url belongs to the nameless host; unclosed and stray tags are
 read as browsers read them; repeated rows are extracted alike; an empty table gives an
@@ -21,6 +26,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -60,6 +66,8 @@ DROPPED_WORDS = frozenset(
 )
 #: The same, for headers, which are part of the text inside an article.
 HEADER_WORDS = frozenset(["header", "masthead", "topbar"])
+#: Those of them that name what readers wrote.
+COMMENT_WORDS = frozenset("comment comments discussion disqus replies respond".split())
 #: A class name starting like this tells what surrounds an element or what it has, not what it is.
 NOT_ITSELF = frozenset(["has", "no", "with", "without"])
 
@@ -73,10 +81,33 @@ class Block(NamedTuple):
     is_prose: bool
 
 
+@dataclass(eq=False, slots=True)
+class _Part:
+    """An article, or an element whose name has one of the words for no article text."""
+
+    tag: str
+    #: The article it lies in.
+    article: _Part | None = None
+    #: Whether it is named for reader comments, and running text or an article stands before it.
+    follows_text: bool = False
+    follows_article: bool = False
+    has_title: bool = False
+    has_main: bool = False
+    has_article: bool = False
+    #: Characters of running text inside, and in the longest article inside.
+    length: int = 0
+    longest_article: int = 0
+
+    def is_comments(self) -> bool:
+        return self.follows_text and not self.has_title and (self.follows_article or not self.has_article)
+
+
 class _Element(NamedTuple):
     tag: str
     path: str
     dropped: bool
+    #: The parts it lies in, outermost first.
+    parts: tuple[_Part, ...]
     containers: tuple[str, ...]
     in_article: bool
     in_link: bool
@@ -87,18 +118,51 @@ class PageBlocks(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self._open = [_Element("", "", False, (), False, False)]
+        self._found: list[tuple[Block, tuple[_Part, ...]]] = []
+        self._articles: list[tuple[_Part, ...]] = []
+        self._has_text = False
+        self._open = [_Element("", "", False, (), (), False, False)]
         self._text: list[str] = []
         self._linked = 0
         self.feed(html)
         self.close()
         self._end_block()
+        self.blocks = self._without_named_parts()
+
+    def _without_named_parts(self) -> list[Block]:
+        """The blocks outside the elements that are no article text by their name."""
+        found = [(block, parts) for block, parts in self._found if not any(p.is_comments() for p in parts)]
+        total = 0
+        for block, parts in found:
+            if block.is_prose:
+                total += len(block.text)
+                for part in parts:
+                    part.length += len(block.text)
+        for *around, article in self._articles:
+            for part in around:
+                part.longest_article = max(part.longest_article, article.length)
+        longest = max((around[-1].length for around in self._articles), default=0)
+
+        def is_kept(part: _Part) -> bool:
+            if part.tag == "article" or part.has_main or (part.has_article and 2 * part.longest_article >= longest):
+                return True
+            if part.article:
+                return 2 * part.length > part.article.length
+            # Beside an article, however short, a longer notice is still a notice.
+            return 2 * part.length > total and 10 * longest < total
+
+        left = [block for block, parts in found if all(is_kept(p) for p in parts)]
+        # Names that leave hardly any running text belong to the layout.
+        if 10 * sum(len(b.text) for b in left if b.is_prose) < total:
+            return [block for block, parts in found if not self._articles or any(p.tag == "article" for p in parts)]
+        return left
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append(Block(text, self._open[-1].containers, 2 * self._linked < len(text)))
+            block = Block(text, self._open[-1].containers, 2 * self._linked < len(text))
+            self._found.append((block, self._open[-1].parts))
+            self._has_text |= block.is_prose
         self._text, self._linked = [], 0
 
     def _close_down_to(self, depth: int) -> None:
@@ -119,12 +183,30 @@ class PageBlocks(HTMLParser):
         names = (given.get("class") or "").split()
         label = ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names} - {""})])
         path = f"{around.path}>{label}"
-        dropped = around.dropped or _is_dropped(tag, given, names, around.in_article)
+        dropped = around.dropped or _is_dropped(tag, given, around.in_article)
+        parts = around.parts if dropped else self._parts(tag, given, names, around)
         containers = (*around.containers, path) if tag in CONTAINER_TAGS else around.containers
         self._open.append(
-            _Element(tag, path, dropped, containers, around.in_article or tag in ARTICLE_TAGS, around.in_link or tag == "a")
+            _Element(tag, path, dropped, parts, containers, around.in_article or tag in ARTICLE_TAGS, around.in_link or tag == "a")
         )
 
+    def _parts(self, tag: str, given: dict[str, str | None], names: list[str], around: _Element) -> tuple[_Part, ...]:
+        """The parts that a new element lies in, itself included."""
+        for part in around.parts:
+            part.has_title |= tag == "h1"
+            part.has_main |= tag == "main"
+            part.has_article |= tag == "article"
+        article = next((p for p in reversed(around.parts) if p.tag == "article"), None)
+        if tag == "article":
+            parts = (*around.parts, _Part(tag, article))
+            self._articles.append(parts)
+            return parts
+        words = _dropped_words(tag, given, names, around.in_article)
+        if not words:
+            return around.parts
+        follows_text = self._has_text and not COMMENT_WORDS.isdisjoint(words)
+        return (*around.parts, _Part(tag, article, follows_text, bool(self._articles)))
+
     def _end_unclosed(self, tag: str) -> None:
         """End an open paragraph, list item or table cell that ``tag`` cannot stand in."""
         ended = SELF_ENDING.get(tag, set()) | {"p"}
@@ -152,19 +234,24 @@ class PageBlocks(HTMLParser):
                 self._linked += len(data)
 
 
-def _is_dropped(tag: str, given: dict[str, str | None], names: list[str], in_article: bool) -> bool:
+def _is_dropped(tag: str, given: dict[str, str | None], in_article: bool) -> bool:
+    """Whether an element is no article text by its tag, role or state."""
     if tag in DROPPED_TAGS or (tag == "header" and not in_article):
         return True
-    if given.get("role") in DROPPED_ROLES or "hidden" in given or given.get("aria-hidden") == "true":
-        return True
+    return given.get("role") in DROPPED_ROLES or "hidden" in given or given.get("aria-hidden") == "true"
+
+
+def _dropped_words(tag: str, given: dict[str, str | None], names: list[str], in_article: bool) -> set[str]:
+    """The words in an element's class names and id that speak against article text."""
     if tag in ("html", "body", "main"):
-        return False
+        return set()
     marks = DROPPED_WORDS if in_article else DROPPED_WORDS | HEADER_WORDS
+    found: set[str] = set()
     for name in [*names, given.get("id") or ""]:
         words = [w.lower() for w in NAME_WORDS.findall(name)]
-        if words and words[0] not in NOT_ITSELF and not marks.isdisjoint(words):
-            return True
-    return False
+        if words and words[0] not in NOT_ITSELF:
+            found |= marks.intersection(words)
+    return found
 
 
 def best_container(blocks: list[Block]) -> str | None:

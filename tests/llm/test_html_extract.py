@@ -1,3 +1,5 @@
+import pytest
+
 from evchunk.llm.html_extract import PageBlocks, best_container, main_text, with_main_text
 
 # Made-up pages of one host.
@@ -16,6 +18,36 @@ def test_article_text_only():
     assert main_text(blocks, best_container(blocks)) == TEXT
 
 
+def own_text(body):
+    blocks = PageBlocks(f"<html><body>{body}").blocks
+    return main_text(blocks, best_container(blocks))
+
+
+# Made-up running text.
+LONG = "A sentence that is long enough to be the running text of an article."
+SIDE = "A few words on the side."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content-sidebar-wrap"><main><article><p>{LONG}</article></main><div class="sidebar"><p>{SIDE}</div></div>',
+        f'<div class="layout-sidebar-right"><div class="text"><p>{LONG}</div><div class="sidebar">{SIDE}</div></div>',
+        f'<article class="category-social tag-privacy"><p>{LONG}<div class="share">{SIDE}</div></article>',
+        f'<article><div class="text-widget"><p>{LONG}</div></article><div class="notice">{SIDE * 9}</div>',
+        f'<p>{SIDE}<div class="comments-open"><article><p>{LONG}</article><div class="comments"><article>{LONG * 9}</article></div></div>',
+        f'<main><article><p>{LONG}</article><div class="related"><article>{SIDE}</article></div></main>',
+    ],
+)
+def test_names_of_layout_and_topic_keep_the_article(page):
+    assert own_text(page) == LONG
+
+
+def test_names_shared_by_all_parts_keep_them():
+    parts = "".join(f'<div class="text-widget"><p>{i} {LONG}</div>' for i in range(4))
+    assert own_text(f"<article>{parts}</article>") == "\n".join(f"{i} {LONG}" for i in range(4))
+
+
 def test_hosts_share_a_path_and_odd_pages_work(spark):
     rows = [(i, "http://a.example/x", PAGE % i, "k") for i in range(5)]
     # On this page the comments outweigh the article; the host's other pages tell where the article is.
