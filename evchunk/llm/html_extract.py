@@ -6,6 +6,9 @@ where a path is the chain of tags and classes with numbers left out.  Spark coun
 votes per host, and every page is extracted again with its host's winning path.  A page
 without that path uses its own best container.
 
+An article element is taken as it is.  On pages without one, the text may stand in several
+parts, so the container is the smallest that holds nearly all running text and the title.
+
 Inside the container, elements that are never article text are left out by tag, role or
 class name: menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments.
@@ -51,6 +54,9 @@ SELF_ENDING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
 #: Elements that hold text blocks and may be the article.
 CONTAINER_TAGS = frozenset("article main section div td body".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Share of a page's running text that its container holds at least, if no element is marked as the article.
+NEARLY_ALL = 0.95
 
 #: Elements that are never article text.
 DROPPED_TAGS = frozenset(
@@ -79,6 +85,7 @@ class Block(NamedTuple):
     #: Paths of the containers around the block, outermost first.
     containers: tuple[str, ...]
     is_prose: bool
+    is_heading: bool
 
 
 @dataclass(eq=False, slots=True)
@@ -160,7 +167,8 @@ class PageBlocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            block = Block(text, self._open[-1].containers, 2 * self._linked < len(text))
+            around = self._open[-1]
+            block = Block(text, around.containers, 2 * self._linked < len(text), around.tag in HEADING_TAGS)
             self._found.append((block, self._open[-1].parts))
             self._has_text |= block.is_prose
         self._text, self._linked = [], 0
@@ -254,20 +262,39 @@ def _dropped_words(tag: str, given: dict[str, str | None], names: list[str], in_
     return found
 
 
+def _tag_of(path: str) -> str:
+    return path.rpartition(">")[2].partition(".")[0]
+
+
 def best_container(blocks: list[Block]) -> str | None:
-    """Path of the container with the most running text.
+    """Path of the container that holds the article.
 
     Text counts in full for the container right around it and half as much with each
-    step outwards; an article element counts all its text, and more.
+    step outwards; an article element counts all its text, and more.  If the best one is in no
+    article element, the way leads outwards from it until nearly all text is inside.
     """
     scores: dict[str, float] = defaultdict(float)
+    held: dict[str, int] = defaultdict(int)
+    total = 0
     for block in blocks:
         if block.is_prose:
+            total += len(block.text)
             for steps, path in enumerate(reversed(block.containers)):
-                tag = path.rpartition(">")[2].partition(".")[0]
+                held[path] += len(block.text)
+                tag = _tag_of(path)
                 share = 1.5 if tag in ARTICLE_TAGS else 0.5**steps
                 scores[path] += len(block.text) * share * (0.2 if tag == "body" else 1)
-    return max(scores, key=lambda path: (scores[path], path)) if scores else None
+    if not scores:
+        return None
+    best = max(scores, key=lambda path: (scores[path], path))
+    around = next(b.containers[: b.containers.index(best) + 1] for b in blocks if best in b.containers)
+    if not ARTICLE_TAGS.isdisjoint(map(_tag_of, around)):
+        return best
+    title = next((b.containers for b in blocks if b.is_heading), around)
+    for path in reversed(around):
+        if held[path] >= NEARLY_ALL * total and path in title:
+            return path
+    return around[0]
 
 
 def main_text(blocks: list[Block], path: str | None) -> str:

@@ -48,6 +48,16 @@ def test_names_shared_by_all_parts_keep_them():
     assert own_text(f"<article>{parts}</article>") == "\n".join(f"{i} {LONG}" for i in range(4))
 
 
+@pytest.mark.parametrize("times", [1, 3, 40])
+def test_all_parts_of_an_article_without_article_element(times):
+    text = " ".join([LONG] * times)
+    menu = '<div class="links"><a href="/">Home</a></div>'
+    story = f'<div class="story"><h2>Title</h2><p>Introduction.</p><div class="lead">{LONG}</div><div class="text">{text}</div></div>'
+    assert own_text(menu + story) == f"Title\nIntroduction.\n{LONG}\n{text}"
+    parts = f'<div class="story"><div class="lead">{text}</div><div class="text">{text} {text}</div></div>'
+    assert own_text(menu + parts) == f"{text}\n{text} {text}"
+
+
 def test_hosts_share_a_path_and_odd_pages_work(spark):
     rows = [(i, "http://a.example/x", PAGE % i, "k") for i in range(5)]
     # On this page the comments outweigh the article; the host's other pages tell where the article is.
