@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from evchunk.llm.neighbours import nearest_neighbours
+from evchunk.llm.neighbours import COMPARED_LEAST, COMPARED_SHARE, nearest_neighbours
 
 
 def plain(rows, k=10):
@@ -27,6 +27,17 @@ def test_recall_against_brute_force(spark):
     assert len(hits) == 30 and sum(hits) / len(hits) >= 0.9
 
 
+def test_recall_where_a_tenth_is_compared(spark):
+    vectors = np.random.default_rng(5).normal(size=(10000, 32))
+    one_batch = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").coalesce(1)
+    assert max(COMPARED_LEAST, COMPARED_SHARE * len(vectors)) == len(vectors) / 10
+    got = {}
+    for r in nearest_neighbours(one_batch, one_batch.where("vec_id % 200 = 0")).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = [len(found & set(np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11].tolist())) / 10 for q, found in got.items()]
+    assert len(hits) == 50 and sum(hits) / len(hits) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     rows = [(i, [1.0, 0.0]) for i in range(0, 30)]
     rows += [(100, None), (200, [0.0, 0.0]), (300, [1.0, None]), (400, [float("nan"), 1.0]), (500, [float("inf"), 1.0]), (600, [1.0, 2.0, 3.0])]
