@@ -1,15 +1,15 @@
 """Removes every passage that also stands somewhere else, to the byte.
 
 A byte goes if it lies in a string of 200 bytes that starts at another place too, in the
-same document or in any other.  In a sorted list of all suffixes such strings are
-neighbours with a long tie.  The list is built blockwise: suffixes fall into buckets, and a
-task sorts one bucket at a time.
+same document or in any other.  Equal strings are found by their hashes: these fall into
+buckets, and a task sorts one bucket at a time, which brings equal ones together.  Suffixes are
+neither ranked nor put in the order of their text, since only equality decides what goes.
 
 A difference cover keeps the buckets small.  It is a set of positions modulo a period such
 that any two suffixes have a covered position at one common distance below the period.  The
-strings at covered positions, about one in eleven, are ranked first.  Two suffixes with a
-long tie have tied cover samples at that common distance, so only suffixes near a tied
-sample can have one, and only they are sorted at their full 200 bytes.
+strings of 68 bytes at covered positions, about one in eleven, are compared first.  Two suffixes
+that share 200 bytes have equal samples at that common distance, so only suffixes near a
+repeated sample can be repeated, and only they are compared at their full 200 bytes.
 
 Copies of a long passage have the same strings, so one block can send them for all.  Places
 chosen by the eight bytes that stand there fall on the same bytes of every copy.  Longer strings
@@ -185,7 +185,7 @@ class TextBlock:
         return places, self._exact_keys(places, PASSAGE_BYTES, buckets)
 
     def suffixes(self, found: list[dict] | None, buckets: Buckets) -> tuple[list[np.ndarray], list[np.ndarray], BucketedKeys]:
-        """What is left to sort once samples and passages were compared.
+        """What is left to compare once samples and passages were compared.
 
         Per text: whether the string from each byte is known to be repeated, and the starts of those
         to send.  Then the keys of the latter.
