@@ -27,7 +27,6 @@ empty result; other columns are kept unless they are named like an output.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -60,7 +59,7 @@ NEARLY_ALL = 0.95
 
 #: Elements that are never article text.
 DROPPED_TAGS = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
+    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Words in a class name or id that mark an element as no article text.
@@ -82,8 +81,8 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 class Block(NamedTuple):
     text: str
-    #: Paths of the containers around the block, outermost first.
-    containers: tuple[str, ...]
+    #: Number of the innermost container around the block.
+    container: int
     is_prose: bool
     is_heading: bool
 
@@ -109,13 +108,57 @@ class _Part:
         return self.follows_text and not self.has_title and (self.follows_article or not self.has_article)
 
 
+class Paths:
+    """The paths of a page's elements, numbered from the page itself (0) inwards, each with a link to the one around it."""
+
+    def __init__(self) -> None:
+        self.labels = [""]
+        self.outer = [0]
+        #: The innermost container at or around each path.
+        self.container = [0]
+        self._numbers: dict[tuple[int, str], int] = {}
+
+    def inside(self, around: int, label: str) -> int:
+        number = self._numbers.setdefault((around, label), len(self.labels))
+        if number == len(self.labels):
+            self.labels.append(label)
+            self.outer.append(around)
+            self.container.append(number if label.partition(".")[0] in CONTAINER_TAGS else self.container[around])
+        return number
+
+    def tag(self, number: int) -> str:
+        return self.labels[number].partition(".")[0]
+
+    def containers(self, number: int) -> Iterator[int]:
+        """Containers from a path outwards, the page itself last."""
+        number = self.container[number]
+        while number:
+            yield number
+            number = self.container[self.outer[number]]
+        yield 0
+
+    def written(self, number: int) -> str:
+        labels = []
+        while number:
+            labels.append(self.labels[number])
+            number = self.outer[number]
+        return " ".join(reversed(labels))
+
+    def find(self, written: str) -> int | None:
+        number: int | None = 0
+        for label in written.split():
+            number = self._numbers.get((number, label))
+            if number is None:
+                return None
+        return number
+
+
 class _Element(NamedTuple):
     tag: str
-    path: str
+    path: int
     dropped: bool
     #: The parts it lies in, outermost first.
     parts: tuple[_Part, ...]
-    containers: tuple[str, ...]
     in_article: bool
     in_link: bool
 
@@ -128,7 +171,8 @@ class PageBlocks(HTMLParser):
         self._found: list[tuple[Block, tuple[_Part, ...]]] = []
         self._articles: list[tuple[_Part, ...]] = []
         self._has_text = False
-        self._open = [_Element("", "", False, (), (), False, False)]
+        self.paths = Paths()
+        self._open = [_Element("", 0, False, (), False, False)]
         self._text: list[str] = []
         self._linked = 0
         self.feed(html)
@@ -168,7 +212,7 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self._text).split())
         if text:
             around = self._open[-1]
-            block = Block(text, around.containers, 2 * self._linked < len(text), around.tag in HEADING_TAGS)
+            block = Block(text, self.paths.container[around.path], 2 * self._linked < len(text), around.tag in HEADING_TAGS)
             self._found.append((block, self._open[-1].parts))
             self._has_text |= block.is_prose
         self._text, self._linked = [], 0
@@ -190,12 +234,11 @@ class PageBlocks(HTMLParser):
         given = dict(attrs)
         names = (given.get("class") or "").split()
         label = ".".join([tag, *sorted({re.sub(r"\d+", "", n) for n in names} - {""})])
-        path = f"{around.path}>{label}"
+        path = self.paths.inside(around.path, label)
         dropped = around.dropped or _is_dropped(tag, given, around.in_article)
         parts = around.parts if dropped else self._parts(tag, given, names, around)
-        containers = (*around.containers, path) if tag in CONTAINER_TAGS else around.containers
         self._open.append(
-            _Element(tag, path, dropped, parts, containers, around.in_article or tag in ARTICLE_TAGS, around.in_link or tag == "a")
+            _Element(tag, path, dropped, parts, around.in_article or tag in ARTICLE_TAGS, around.in_link or tag == "a")
         )
 
     def _parts(self, tag: str, given: dict[str, str | None], names: list[str], around: _Element) -> tuple[_Part, ...]:
@@ -231,7 +274,8 @@ class PageBlocks(HTMLParser):
             if self._open[depth].tag == tag:
                 self._close_down_to(depth)
                 return
-            if tag not in BLOCK_TAGS and self._open[depth].tag in BLOCK_TAGS:
+            # The end of such an element ends all inside it, paragraphs whose own end was left out too.
+            if tag not in BLOCK_TAGS and tag not in DROPPED_TAGS and self._open[depth].tag in BLOCK_TAGS:
                 return
 
     def handle_data(self, data: str) -> None:
@@ -262,48 +306,54 @@ def _dropped_words(tag: str, given: dict[str, str | None], names: list[str], in_
     return found
 
 
-def _tag_of(path: str) -> str:
-    return path.rpartition(">")[2].partition(".")[0]
-
-
-def best_container(blocks: list[Block]) -> str | None:
+def best_container(page: PageBlocks) -> str | None:
     """Path of the container that holds the article.
 
     Text counts in full for the container right around it and half as much with each
     step outwards; an article element counts all its text, and more.  If the best one is in no
     article element, the way leads outwards from it until nearly all text is inside.
     """
-    scores: dict[str, float] = defaultdict(float)
-    held: dict[str, int] = defaultdict(int)
-    total = 0
-    for block in blocks:
-        if block.is_prose:
-            total += len(block.text)
-            for steps, path in enumerate(reversed(block.containers)):
-                held[path] += len(block.text)
-                tag = _tag_of(path)
-                share = 1.5 if tag in ARTICLE_TAGS else 0.5**steps
-                scores[path] += len(block.text) * share * (0.2 if tag == "body" else 1)
-    if not scores:
+    paths = page.paths
+    held = [0] * len(paths.labels)
+    for block in page.blocks:
+        held[block.container] += len(block.text) if block.is_prose else 0
+    total = sum(held)
+    if not total:
         return None
-    best = max(scores, key=lambda path: (scores[path], path))
-    around = next(b.containers[: b.containers.index(best) + 1] for b in blocks if best in b.containers)
-    if not ARTICLE_TAGS.isdisjoint(map(_tag_of, around)):
-        return best
-    title = next((b.containers for b in blocks if b.is_heading), around)
-    for path in reversed(around):
-        if held[path] >= NEARLY_ALL * total and path in title:
-            return path
-    return around[0]
-
-
-def main_text(blocks: list[Block], path: str | None) -> str:
+    near: list[float] = list(held)
+    # What lies inside has the higher numbers.
+    for number in range(len(held) - 1, 0, -1):
+        around = paths.container[paths.outer[number]]
+        if paths.container[number] == number:
+            held[around] += held[number]
+            near[around] += 0.5 * near[number]
+
+    def score(number: int) -> float:
+        tag = paths.tag(number)
+        return 1.5 * held[number] if tag in ARTICLE_TAGS else near[number] * (0.2 if tag in ("body", "") else 1)
+
+    best = max(range(len(held)), key=lambda number: (score(number), number))
+    outwards = list(paths.containers(best))
+    if ARTICLE_TAGS.isdisjoint(map(paths.tag, outwards)):
+        title = next((set(paths.containers(b.container)) for b in page.blocks if b.is_heading), outwards)
+        best = next(number for number in outwards if held[number] >= NEARLY_ALL * total and number in title)
+    return paths.written(best)
+
+
+def _text_inside(page: PageBlocks, path: str | None) -> str:
+    number = None if path is None else page.paths.find(path)
+    if number is None:
+        return ""
+    inside = [False] * len(page.paths.labels)
+    inside[number] = True
+    for i in range(number + 1, len(inside)):
+        inside[i] = inside[page.paths.outer[i]]
+    return "\n".join(b.text for b in page.blocks if inside[b.container])
+
+
+def main_text(page: PageBlocks, path: str | None) -> str:
     """The blocks inside the container at ``path``, or else inside the page's own best one."""
-    inside = [b.text for b in blocks if path in b.containers]
-    if not inside:
-        own = best_container(blocks)
-        inside = [b.text for b in blocks if own in b.containers] if own else []
-    return "\n".join(inside)
+    return _text_inside(page, path) or _text_inside(page, best_container(page))
 
 
 def host_of(url: Column) -> Column:
@@ -317,7 +367,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [best_container(PageBlocks(h.as_py() or "").blocks) for h in batch.column("html")]
+            paths = [best_container(PageBlocks(h.as_py() or "")) for h in batch.column("html")]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], names=["host", "path"])
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string").where("path is not null")
@@ -337,7 +387,7 @@ def with_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                main_text(PageBlocks(h.as_py() or "").blocks, p.as_py())
+                main_text(PageBlocks(h.as_py() or ""), p.as_py())
                 for h, p in zip(batch.column("html"), batch.column("path"))
             ]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])

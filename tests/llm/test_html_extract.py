@@ -1,3 +1,6 @@
+import time
+import tracemalloc
+
 import pytest
 
 from evchunk.llm.html_extract import PageBlocks, best_container, main_text, with_main_text
@@ -14,13 +17,13 @@ TEXT = "Title & more\nFirst paragraph goes on éé with bold text, and on.\nSeco
 
 
 def test_article_text_only():
-    blocks = PageBlocks(PAGE % 1).blocks
-    assert main_text(blocks, best_container(blocks)) == TEXT
+    page = PageBlocks(PAGE % 1)
+    assert main_text(page, best_container(page)) == TEXT
 
 
 def own_text(body):
-    blocks = PageBlocks(f"<html><body>{body}").blocks
-    return main_text(blocks, best_container(blocks))
+    page = PageBlocks(f"<html><body>{body}")
+    return main_text(page, best_container(page))
 
 
 # Made-up running text.
@@ -67,6 +70,33 @@ def test_hosts_share_a_path_and_odd_pages_work(spark):
     out = with_main_text(pages)
     assert out.columns == ["page_id", "url", "host", "text"]
     assert {r["page_id"]: r["text"] for r in out.collect()} == {
-        **{i: TEXT for i in range(5)}, 5: "Short.", 6: "", 7: "", 8: "",
+        **{i: TEXT for i in range(5)}, 5: "Short.", 6: "", 7: "", 8: "plain < text &am",
     }
     assert with_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tag", ["noscript", "button", "object", "template", "select", "iframe"])
+def test_open_paragraph_ends_with_the_element_around_it(tag):
+    assert own_text(f"<{tag}><p>Enable</{tag}><article><p>{LONG}</article>") == LONG
+
+
+def test_page_without_body_tag():
+    page = PageBlocks(f"<title>T</title><p>{LONG}<p>{LONG}")
+    assert main_text(page, best_container(page)) == f"{LONG}\n{LONG}"
+
+
+def test_deeply_nested_page_takes_little_memory_and_time():
+    depth = 20_000
+    html = "".join(f"<div>{LONG}" for _ in range(depth))
+    tracemalloc.start()
+    started = time.process_time()
+    page = PageBlocks(html)
+    text = main_text(page, best_container(page))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text.count(LONG) >= 0.95 * depth
+    assert peak < 100e6 and time.process_time() - started < 10
+
+
+def test_two_parts_of_an_article_without_article_element():
+    assert own_text(f'<div><h1>T</h1><div class="lead"><p>{LONG}</div><div class="text"><p>{LONG * 9}</div></div>') == f"T\n{LONG}\n{LONG * 9}"
