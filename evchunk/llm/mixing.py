@@ -13,7 +13,7 @@ the hash.  Nothing is sorted but the histograms, and a larger budget always take
 a superset of what a smaller one takes.
 
 Defined results for odd input: a null or empty text has size 0 and is taken like
-its neighbours in hash order; a null source is a source of its own, last in order;
+its neighbours in hash order, but not from a source that has no words at all; a null source is a source of its own, last in order;
 rows with equal ids share a hash and are taken or left together; an empty table
 gives an empty result; extra columns are kept by ``mixed_documents``, which adds none.
 """
@@ -125,9 +125,10 @@ def extra_pass_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             ),
             "mixing-thresholds",
         )
+    nothing_wanted = F.col("target") <= F.col("passes") * F.col("source_size")
     return found.select(
         "source", "source_size", "target", "passes",
-        F.when(2 * F.col("_wanted") >= F.col("_last"), F.col("_prefix") + 1).otherwise(F.col("_prefix")).alias("_below"),
+        F.when(nothing_wanted, F.lit(0).cast("long")).when(2 * F.col("_wanted") >= F.col("_last"), F.col("_prefix") + 1).otherwise(F.col("_prefix")).alias("_below"),
     )
 
 

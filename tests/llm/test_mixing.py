@@ -39,6 +39,13 @@ def test_taken_words_come_near_the_targets_and_reruns_agree(spark):
     assert mix.exceptAll(mixed_documents(docs.repartition(5))).isEmpty()
 
 
+def test_empty_document_of_a_capped_source_gets_no_extra_pass(spark):
+    rows = [(i, "" if i % 9 == 0 else "one two", "a") for i in range(60)] + [(i, "word " * 50, "b") for i in range(60, 160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixed_documents(docs).where("source = 'a'").groupBy("doc_id").count()
+    assert {r["count"] for r in taken.collect()} == {2} and taken.count() == 60
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, None, None), (None, None, None)], "doc_id long, text string, source string")
     assert set(map(tuple, mixed_documents(docs).collect())) <= {(None, None, None)}
