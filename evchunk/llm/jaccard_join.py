@@ -15,10 +15,10 @@ summed, bound what the sets can have in common, and so does the upper corner of
 points.  An R-tree over the points of a cell therefore finds all sets that may be near enough,
 and those are verified on the full sets.
 
-*How groups of copies stay cheap.*  Equal sets are one set from the start.  In each cell, the
-set that shares most cells with others asks first; a copied original links all its copies at
-once.  Only cells that still hold several classes are searched in full, cut into slices of
-``SLICE`` sets, and never for links within a class.
+*How groups of copies stay cheap.*  Equal sets are one set from the start.  Each set is first
+compared with the one that, of all it meets, meets most others; that links a copied original to
+all its copies at once.  Only cells that still hold several classes are searched in full, cut
+into slices of ``SLICE`` sets, and never for links within a class.
 
 Defined results for odd input: a text with fewer words than a shingle makes one shingle; a
 null text or one without words makes none and is linked with nothing; a null key is judged but
@@ -35,7 +35,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evchunk.context import checked_broadcast, ship_package
@@ -46,11 +46,11 @@ from evchunk.sources.tables import read_table
 SHINGLE_WORDS = 3
 PERCENT = 90
 AXES = 64
-SLICE = 4096
+SLICE = 1024
 #: Boxes, or points, in a box of the tree.
 FAN = 16
-#: How often the best connected set of each cell asks before the cell is searched in full.
-FIRST_ASKS = 2
+#: How often sets are compared with the best connected one they meet before cells are searched in full.
+FIRST_ROUNDS = 2
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -264,48 +264,44 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return found.mapInArrow(run, "node long, size long, hashes binary, point binary").dropDuplicates(["node"])
 
 
-def _slice(node: Column, size: Column) -> tuple[Column, Column]:
-    n = F.ceil(size / SLICE)
-    return F.pmod(F.xxhash64(node), n), n
-
-
-def _asked_first(unsettled: DataFrame) -> DataFrame:
-    """In each cell, only the set asks that meets most others in all its cells; every slice of the cell gets it."""
-    met = unsettled.groupBy("node").agg(F.sum("members").alias("met"))
-    best = unsettled.join(met, "node").groupBy("cell").agg(F.max(F.struct("met", -F.col("node"))).alias("best"))
-    rows = unsettled.join(best.select("cell", (-F.col("best.col2")).alias("_asker")), "cell")
-    mine, n = _slice(F.col("node"), F.col("members"))
-    asks = F.col("node") == F.col("_asker")
-    places = F.when(asks, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(F.array(mine))
-    return rows.select("cell", "node", "group", asks.alias("asks"), F.explode(places).alias("slice"))
+def _with_best_connected(unsettled: DataFrame) -> DataFrame:
+    """For each set, the pair with the set of another class that meets most others; one pair at most."""
+    met = unsettled.groupBy("node", "group").agg(F.sum("members").alias("met"))
+    known = unsettled.select("cell", "node", "group").join(met.drop("group"), "node")
+    # The best of each class would do; the best two classes of a cell hold one that is not the set's own.
+    by_class = known.groupBy("cell", "group").agg(F.max(F.struct("met", "node")).alias("best"))
+    first = by_class.groupBy("cell").agg(F.max(F.struct("best", "group")).alias("first"))
+    rest = by_class.join(first, "cell").where(F.col("group") != F.col("first.group"))
+    second = rest.groupBy("cell", "first").agg(F.max("best").alias("second"))
+    offered = known.join(second, "cell").select(
+        F.col("node").alias("a"), F.when(F.col("group") == F.col("first.group"), F.col("second")).otherwise(F.col("first.best")).alias("best")
+    )
+    return offered.groupBy("a").agg(F.max("best").alias("best")).select("a", F.col("best.node").alias("b"))
 
 
-def _asked_by_all(unsettled: DataFrame) -> DataFrame:
-    """Every set asks; two slices of a cell meet in one place, and there one asks the other."""
-    mine, n = _slice(F.col("node"), F.col("members"))
-    rows = unsettled.select("cell", "node", "group", mine.alias("_mine"), F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("_other"))
+def _searched(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different classes that may be near enough; two slices of a cell meet in one place."""
+    n = F.ceil(F.col("members") / SLICE)
+    rows = unsettled.withColumn("_mine", F.pmod(F.xxhash64("node"), n)).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
     low, high = F.least("_mine", "_other"), F.greatest("_mine", "_other")
-    return rows.select("cell", "node", "group", (F.col("_mine") == low).alias("asks"), F.shiftleft(low, 31).bitwiseOR(high).alias("slice"))
+    place = F.when(F.col("members") <= SLICE, F.col("cell")).otherwise(F.xxhash64("cell", low, high))
+    members = rows.select(place.alias("cell"), "node", "group", (F.col("_mine") == low).alias("asks"))
+    with_points = members.join(sets.select("node", "size", "point"), "node").select(*Members._fields)
+    return with_points.repartition("cell").sortWithinPartitions("cell").mapInArrow(_candidates(percent), "a long, b long").distinct()
 
 
 def set_links(shared: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``node, component`` for the sets linked with others, from the cells they share."""
-    links = None
-    groups = None
-    for turn in range(FIRST_ASKS + 1):
-        named = shared.withColumn("group", F.col("node")) if groups is None else shared.join(groups, "node", "left").select(
-            "cell", "node", F.coalesce("component", "node").alias("group")
-        )
+    contents = [sets.select(F.col("node").alias(side), F.col("hashes").alias(f"of_{side}")) for side in ("a", "b")]
+    links = shared.sparkSession.createDataFrame([], "a long, b long")
+    groups = shared.sparkSession.createDataFrame([], "node long, component long")
+    for turn in range(FIRST_ROUNDS + 1):
+        named = shared.join(groups, "node", "left").select("cell", "node", F.coalesce("component", "node").alias("group"))
         counts = named.groupBy("cell").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.count(F.lit(1)).alias("members"))
         unsettled = stored(named.join(counts.where("_low < _high").select("cell", "members"), "cell"), "jaccard-unsettled")
-        asked = _asked_by_all(unsettled) if turn == FIRST_ASKS else _asked_first(unsettled)
-        members = asked.join(sets.select("node", "size", "point"), "node")
-        cell = F.when(F.col("slice") == 0, F.col("cell")).otherwise(F.xxhash64("cell", "slice"))
-        in_cells = members.select(cell.alias("cell"), "node", "group", "asks", "size", "point").repartition("cell").sortWithinPartitions("cell")
-        pairs = in_cells.mapInArrow(_candidates(percent), "a long, b long").distinct()
-        contents = [sets.select(F.col("node").alias(side), F.col("hashes").alias(f"of_{side}")) for side in ("a", "b")]
+        pairs = _with_best_connected(unsettled) if turn < FIRST_ROUNDS else _searched(unsettled, sets, percent)
         found = pairs.join(contents[0], "a").join(contents[1], "b").mapInArrow(_verified(percent), "a long, b long")
-        links = stored(found if links is None else found.union(links), "jaccard-links")
+        links = stored(found.union(links), "jaccard-links")
         groups = connected_components(links)
     return groups
 
