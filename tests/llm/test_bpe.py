@@ -29,11 +29,12 @@ def test_ids_and_text_equal_the_library(library):
 def test_documents_of_the_smallest_table(library, spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     vocabulary = load_vocabulary(spark)
-    got = {r["doc_id"]: r for r in token_digests(encoded(docs, vocabulary), vocabulary).collect()}
+    got = {r["doc_id"]: r for r in token_digests(docs, vocabulary).collect()}
     for row in docs.collect():
         ids = library.encode(row["text"], add_special_tokens=False).ids
+        decoded = hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
         digest = hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
-        assert (got[row["doc_id"]]["n_tokens"], got[row["doc_id"]]["ids_sha256"]) == (len(ids), digest)
+        assert tuple(got[row["doc_id"]])[1:] == (len(ids), digest, decoded)
 
 
 def test_other_columns_stay_and_output_name_is_replaced(spark):
