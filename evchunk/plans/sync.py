@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from evchunk.context import checked_broadcast, checkpointed
 from evchunk.operators.chunking import DEFAULT_CHUNK_SIZE, assign_chunks
-from evchunk.sources.store import append_table, read_result, replace_table, restore_replaced, scan_store
+from evchunk.sources.store import append_table, read_result, replace_table, scan_store, table_exists
 
 FILE = ["dataset", "file_id"]
 FILES = "dataset string, file_id long, load string, n_events long, last_chunk int"
@@ -23,7 +23,7 @@ FILES = "dataset string, file_id long, load string, n_events long, last_chunk in
 
 def stored_files(spark: SparkSession, path: str) -> DataFrame:
     """The files whose events the store holds; none if there is no store yet."""
-    if restore_replaced(spark, f"{path}/files"):
+    if table_exists(spark, f"{path}/files"):
         return read_result(spark, f"{path}/files")
     return spark.createDataFrame([], FILES)
 

@@ -1,18 +1,23 @@
 """Writing and scanning stores and result tables.
 
 A store is a Parquet folder, partitioned by ``dataset`` (and by ``column`` for
-the long layout) so that scans prune whole datasets and columns.  Replacing a
-store or a result writes the new data beside it first and swaps it in only once
-the write has succeeded, so a failed load never destroys the table it replaces.
+the long layout) so that scans prune whole datasets and columns.
+
+A table at ``<path>`` that this module writes has a folder for each of its versions, beside it
+(``<path>.version-<id>``), and in ``<path>/_versions`` an empty file for each complete one, named by
+its number and folder.  Readers take the version with the highest number.  Creating that one file
+makes a new version visible, on file systems and object stores alike, and nothing is ever moved: a
+reader at any moment gets the whole old or the whole new table, and a load that fails or stops
+leaves the old one.  Older versions are their owner's to delete (:func:`older_versions`).
 """
 
 from __future__ import annotations
 
 import re
-import time
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,26 +50,58 @@ def row_file_uri() -> Column:
     return F.regexp_replace("_metadata.file_path", LOCAL_START, ONE_SLASH)
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc, jvm = _fs(spark, src)
-    if not fs.rename(hsrc, jvm.org.apache.hadoop.fs.Path(dst)):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Delete a stage that this run wrote."""
     fs, hpath, _ = _fs(spark, path)
     fs.delete(hpath, True)
 
 
+VERSIONS = "_versions"
+
+
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete versions of the table at ``path``, oldest first; each is a number and a folder name."""
+    fs, hpath, jvm = _fs(spark, f"{path.rstrip('/')}/{VERSIONS}")
+    try:
+        return sorted(found.getPath().getName() for found in fs.listStatus(hpath))
+    except Py4JJavaError as error:
+        if "FileNotFoundException" in error.java_exception.getClass().getName():
+            return []
+        raise
+
+
+def _version_folder(path: str, version: str) -> str:
+    return f"{path.rstrip('/').rpartition('/')[0]}/{version.partition('.')[2]}"
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table at ``path`` now; ``path`` itself for a table written by other means."""
+    versions = _complete_versions(spark, path)
+    return _version_folder(path, versions[-1]) if versions else path
+
+
+def older_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of replaced versions, oldest first.  None is needed once its last reader has ended."""
+    return [_version_folder(path, version) for version in _complete_versions(spark, path)[:-1]]
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, current_path(spark, path))
+
+
+def new_version_path(path: str) -> str:
+    """A fresh folder for the next version of the table at ``path``; nobody reads it before :func:`publish`."""
+    return f"{path.rstrip('/')}.version-{uuid.uuid4().hex[:12]}"
+
+
 def stage_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
 ) -> str:
-    """Write ``df`` beside ``path`` (not yet visible there); return the staging path."""
-    stage = f"{path.rstrip('/')}.stage-{uuid.uuid4().hex[:12]}"
+    """Write ``df`` as the next version of the table at ``path`` (not yet visible there); return its folder."""
+    stage = new_version_path(path)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -72,34 +109,15 @@ def stage_table(
     return stage
 
 
-def swap_in(spark: SparkSession, stage: str, path: str) -> str:
-    """Make a complete staged table visible at ``path``; what was there stays beside it.
-
-    The replaced version is named ``<path>.old-<time>`` and is its owner's to delete.  A run that
-    stops between the two renames leaves it there, and :func:`restore_replaced` puts it back.
-    """
-    path = path.rstrip("/")
-    if path_exists(spark, path):
-        _rename(spark, path, f"{path}.old-{time.time_ns():020d}")
-    _rename(spark, stage, path)
+def publish(spark: SparkSession, stage: str, path: str) -> str:
+    """Make a complete staged version the table at ``path``."""
+    versions = _complete_versions(spark, path)
+    number = int(versions[-1].partition(".")[0]) + 1 if versions else 1
+    fs, hpath, _ = _fs(spark, f"{path.rstrip('/')}/{VERSIONS}/{number:012d}.{stage.rpartition('/')[2]}")
+    fs.create(hpath, False).close()
     return path
 
 
-def restore_replaced(spark: SparkSession, path: str) -> bool:
-    """Whether there is a table at ``path``, after undoing a replacement that stopped half-way."""
-    path = path.rstrip("/")
-    fs, hpath, _ = _fs(spark, path)
-    if fs.exists(hpath):
-        return True
-    parent = hpath.getParent()
-    prefix = f"{hpath.getName()}.old-"
-    found = [f.getPath().getName() for f in fs.listStatus(parent)] if fs.exists(parent) else []
-    replaced = sorted(name for name in found if name.startswith(prefix))
-    if replaced:
-        _rename(spark, f"{parent}/{replaced[-1]}", path)
-    return bool(replaced)
-
-
 def discard_stage(spark: SparkSession, stage: str) -> None:
     """Remove a staging folder written by :func:`stage_table` in this run."""
     _delete_own(spark, stage)
@@ -107,7 +125,7 @@ def discard_stage(spark: SparkSession, stage: str) -> None:
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
     """Write ``df`` to ``path``, replacing what is there only after the write succeeds."""
-    return swap_in(df.sparkSession, stage_table(df, path, partition_by, fmt), path)
+    return publish(df.sparkSession, stage_table(df, path, partition_by, fmt), path)
 
 
 def append_table(
@@ -117,7 +135,7 @@ def append_table(
     writer = df.write.format(fmt).mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.save(current_path(df.sparkSession, path))
     return path
 
 
@@ -140,7 +158,7 @@ def scan_store(
     (partition pruning and Parquet filter pushdown) and only the named columns
     are read.
     """
-    restore_replaced(spark, path)
+    path = current_path(spark, path)
     reader = spark.read.format(fmt).option("mergeSchema", "true")
     inferred = reader.load(path).schema
     fields = [
@@ -158,10 +176,9 @@ def scan_store(
 def save_result(df: DataFrame, path: str) -> DataFrame:
     """Persist a merged result as a Parquet table, replacing any earlier one, and read it back."""
     replace_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    return read_result(df.sparkSession, path)
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """A saved result, also after a stop while it was being replaced."""
-    restore_replaced(spark, path)
-    return spark.read.parquet(path)
+    """A saved result or report, as it is now."""
+    return spark.read.parquet(current_path(spark, path))

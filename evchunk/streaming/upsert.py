@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evchunk.sources.store import replace_table, restore_replaced
+from evchunk.sources.store import current_path, read_result, replace_table
 
 
 class UpsertTable:
@@ -27,24 +27,22 @@ class UpsertTable:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_batch")
-            .parquet(self.path)
+            .parquet(current_path(batch.sparkSession, self.path))
         )
 
     def compact(self, spark: SparkSession) -> None:
         """Fold all batches but the newest into one, numbered -1, holding the current row per key.
 
         The newest batch keeps its number and rows, since the stream may write it again after a
-        restart.  The replaced table stays beside the new one until its owner deletes it.
+        restart.  Call it between batches.  The replaced table stays beside the new one until its owner deletes it.
         """
-        restore_replaced(spark, self.path)
-        raw = spark.read.parquet(self.path)
+        raw = read_result(spark, self.path)
         newest = raw.agg(F.max("_batch")).first()[0]
         older = self._current(raw.where(F.col("_batch") < newest)).withColumn("_batch", F.lit(-1))
         replace_table(older.unionByName(raw.where(F.col("_batch") == newest)), self.path, partition_by=("_batch",))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        restore_replaced(spark, self.path)
-        return self._current(spark.read.parquet(self.path))
+        return self._current(read_result(spark, self.path))
 
     def _current(self, raw: DataFrame) -> DataFrame:
         values = [c for c in raw.columns if c not in self.keys and c != "_batch"]

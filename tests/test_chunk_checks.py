@@ -2,6 +2,7 @@ import pytest
 
 from evchunk.context import scratch_path
 from evchunk.plans.long_store import check_chunk_sizes, pivot_to_events
+from evchunk.sources.store import read_result
 
 SCHEMA = (
     "record_id long, dataset string, chunkindex int, column string, "
@@ -31,7 +32,7 @@ def test_every_bad_chunk_is_reported_whatever_the_ansi_mode(spark, records, ansi
         path = scratch_path(spark, "test-quarantine")
         good = pivot_to_events(spark, records, {"a": "int32", "b": "int32"}, path)
         assert sorted((r["chunkindex"], r["a"], r["b"]) for r in good.collect()) == [(0, 1, 4), (0, 2, 5), (0, 3, 6)]
-        bad = {(r["chunkindex"], r["column"], r["reason"]) for r in spark.read.parquet(path).collect()}
+        bad = {(r["chunkindex"], r["column"], r["reason"]) for r in read_result(spark, path).collect()}
         assert bad == {(1, "b", "size_mismatch"), (2, "a", "missing"), (2, "b", "missing")}
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)

@@ -4,6 +4,7 @@ import pytest
 
 from evchunk.plans.load_files import load_files
 from evchunk.plans.sync import sync_store, synced_events
+from evchunk.sources.store import read_result
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "json"])
@@ -20,9 +21,9 @@ def test_listed_files_become_numbered_chunks(spark, tmp_path, fmt):
         ("007", 0, 0, 20), ("007", 0, 1, 21), ("007", 0, 2, 22), ("007", 1, 0, 23), ("007", 1, 1, 24),
         ("007", 2, 0, 10), ("007", 2, 1, 11), ("007", 2, 2, 12),
     ]
-    missing = spark.read.parquet(str(tmp_path / "reports/missing_files")).collect()
+    missing = read_result(spark, str(tmp_path / "reports/missing_files")).collect()
     assert [tuple(r) for r in missing] == [("007", str(tmp_path / "gone"))]
-    assert [r["column"] for r in spark.read.parquet(str(tmp_path / "reports/dropped_columns")).collect()] == ["tags"]
+    assert [r["column"] for r in read_result(spark, str(tmp_path / "reports/dropped_columns")).collect()] == ["tags"]
 
 
 def test_no_listed_file_exists(spark, tmp_path):
