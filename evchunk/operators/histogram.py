@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evchunk.functions.binning import MASS_AXIS, Axis, axis_bin
+from evchunk.functions.binning import MASS_AXIS, AnyAxis, Axis, axis_bin
 from evchunk.functions.predicates import num_ge
 
 MEASURES = ("n", "sumw", "sumw2")
@@ -22,7 +22,7 @@ MEASURES = ("n", "sumw", "sumw2")
 
 def fill_histogram(
     df: DataFrame,
-    axes: Sequence[Axis],
+    axes: Sequence[AnyAxis],
     weight: Column,
     by: Sequence[str] = ("dataset",),
     extra_keys: Mapping[str, Column] | None = None,

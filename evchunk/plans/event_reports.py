@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evchunk.functions.binning import MASS_AXIS
+from evchunk.functions.binning import MASS_AXIS, CategoryAxis, EdgesAxis
 from evchunk.functions.predicates import num_ge
 from evchunk.operators import reports
 from evchunk.operators.chunking import EVENT_STORE_CTE, labelled_events, load_event_store
 from evchunk.operators.histogram import analysis_selection, fill_histogram
 from evchunk.operators.histogram import profile_histogram as weighted_profile
-from evchunk.operators.lookup import with_factor
+from evchunk.operators.lookup import with_factor, with_grid_factor
 from evchunk.sources.tables import read_table
 
 
@@ -124,6 +124,22 @@ def corrected_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.select("dataset", "bin", "n", "sumw", "sumw2")
 
 
+PROCESSES = ("qcd", "ttbar", "wqq", "zqq", "hbb", "hcc")
+PT_AXIS = EdgesAxis("AK8Puppijet0_pt", (450.0, 475.0, 500.0, 550.0, 600.0, 675.0, 800.0, 1000.0), "pt_bin")
+
+
+def grid_corrected_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted events by physics process and leading-jet pt, weighted by the trigger's factor for jet pt and mass.
+
+    The pt bins widen towards hard jets, where events are rare.  Events outside the grid keep their weight.
+    """
+    simulated = _events(spark, tables_dir).where((F.col("runNum") == 1) & analysis_selection())
+    named = simulated.withColumn("process", F.substring_index("dataset", "_", 1))
+    corrected = with_grid_factor(named, read_table(spark, tables_dir, "grid_corrections"), "jet_trigger", "_factor")
+    weight = F.col("scale1fb").cast("double") * F.coalesce("_factor", F.lit(1.0))
+    return fill_histogram(corrected, [CategoryAxis("process", PROCESSES, "process_bin"), PT_AXIS], weight, by=())
+
+
 def broadcast_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each simulated event's trigger factor by jet pt; corrected weights summed per dataset."""
     store = _store(spark, tables_dir)
@@ -323,6 +339,17 @@ WHERE x IS NOT NULL AND NOT isnan(x)
 GROUP BY 1, 2
 """
 
+GRID_CORRECTED_HISTOGRAM_SQL = EVENT_STORE_CTE + """
+SELECT CAST(coalesce(list_position(['qcd', 'ttbar', 'wqq', 'zqq', 'hbb', 'hcc'], split_part(s.dataset, '_', 1)), 0) AS BIGINT) AS process_bin,
+       CAST(len(list_filter([450, 475, 500, 550, 600, 675, 800, 1000], lambda edge: edge <= s.AK8Puppijet0_pt)) AS BIGINT) AS pt_bin,
+       count(*) AS n, sum(s.scale1fb * coalesce(g.factor, 1.0)) AS sumw, sum((s.scale1fb * coalesce(g.factor, 1.0)) ** 2) AS sumw2
+FROM store s LEFT JOIN grid_corrections g
+  ON g.corr_name = 'jet_trigger' AND s.AK8Puppijet0_pt >= g.x_lo AND s.AK8Puppijet0_pt < coalesce(g.x_hi, 'inf')
+     AND s.AK8Puppijet0_msd >= g.y_lo AND s.AK8Puppijet0_msd < coalesce(g.y_hi, 'inf')
+WHERE s.runNum = 1 AND s.passJson = 1 AND s.AK8Puppijet0_pt >= 450 AND NOT isnan(s.AK8Puppijet0_pt)
+GROUP BY ALL
+"""
+
 DERIVE_COLUMN_SQL = EVENT_STORE_CTE + """
 SELECT dataset, chunkindex, entry,
        CAST(AK4Puppijet1_dPhi08 AS DOUBLE) + CAST(nphoLoose AS DOUBLE) AS derived

@@ -45,7 +45,7 @@ def duck(data_root):
 
     con = duckdb.connect()
     folder = os.path.join(data_root, "sf0.01")
-    for name in ("sample_files", "collision_events", "column_records", "chunk_docs", "corrections", "embeddings"):
+    for name in ("sample_files", "collision_events", "column_records", "chunk_docs", "corrections", "grid_corrections", "embeddings"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     yield con
     con.close()

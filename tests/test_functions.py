@@ -1,9 +1,10 @@
 import math
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from evchunk.functions.binning import regular_bin
+from evchunk.functions.binning import CategoryAxis, EdgesAxis, axis_bin, regular_bin
 from evchunk.functions.bits import bit_is_set, signed_to_unsigned, unsigned_to_signed
 from evchunk.functions.predicates import num_ge
 
@@ -33,3 +34,17 @@ def test_unsigned_mask_keeps_every_bit(spark):
     assert r["s"] == -(2**63) + 1
     assert r["u"] == v
     assert (r["b0"], r["b63"], r["b1"]) == (True, True, False)
+
+
+def test_uneven_and_category_bins_match_numpy(spark):
+    random = np.random.default_rng(3)
+    edges = tuple(np.sort(random.exponential(100, 40)).tolist())
+    values = [*random.exponential(120, 500).tolist(), *edges, float("nan"), float("inf"), None]
+    colours = ["red", "blue", "grey", None]
+    df = spark.createDataFrame([(i, v, colours[i % 4]) for i, v in enumerate(values)], "i int, x double, c string")
+    binned = df.select("i", axis_bin(EdgesAxis("x", edges)).alias("x"), axis_bin(CategoryAxis("c", ("blue", "red"))).alias("c"))
+    for row in binned.collect():
+        value = values[row["i"]]
+        missing = value is None or np.isnan(value)
+        assert row["x"] == (None if missing else np.searchsorted(edges, value, side="right"))
+        assert row["c"] == (2, 1, 0, None)[row["i"] % 4]
