@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evchunk.context import scratch_path
+from evchunk.llm.storage import stored
 from evchunk.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,9 +54,8 @@ def _total(numbers: Column) -> Column:
 def repeated_window_words(words: Column) -> Column:
     """Words lying in a window of three words that occurs twice or more in the array.
 
-    Only arrays with a repeated window are looked at closely.  There, each window
-    becomes one number, its hash in the high bits and its position in the low
-    ones, so that sorting numbers brings equal windows together.
+    Only arrays with a repeated window are looked at closely.  There, sorting the
+    windows by hash and position brings equal ones together.
     """
 
     def covered(positions: Column) -> Column:
@@ -64,22 +63,17 @@ def repeated_window_words(words: Column) -> Column:
             F.transform(positions, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(positions, i + 1) - p, F.lit(3))))
         )
 
-    def repeated(hashes: Column, low: Column) -> Column:
-        def alike(a: Column, b: Column) -> Column:
-            return F.coalesce(a.bitwiseXOR(b).between(F.lit(0), low), F.lit(False))
+    def positions(ranked: Column) -> Column:
+        def alike(window: Column, other: Column) -> Column:
+            return F.coalesce(window["hash"] == F.get(ranked, other)["hash"], F.lit(False))
 
-        def positions(ranked: Column) -> Column:
-            twice = F.filter(ranked, lambda x, i: alike(x, F.get(ranked, i + 1)) | alike(x, F.get(ranked, i - 1)))
-            return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(low)))
-
-        ranked = F.transform(hashes, lambda h, i: h.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long")))
-        return _let(_let(F.sort_array(ranked), positions), covered)
+        twice = F.filter(ranked, lambda x, i: alike(x, i + 1) | alike(x, i - 1))
+        return F.sort_array(F.transform(twice, lambda x: x["at"]))
 
     def of_hashes(hashes: Column) -> Column:
-        low = F.expr("1L") * F.pow(F.lit(2), F.length(F.bin(F.array_size(hashes)))).cast("long") - 1
+        ranked = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
         return F.when(
-            F.array_size(F.array_distinct(hashes)) < F.array_size(hashes),
-            _let(low, lambda bits: repeated(hashes, bits)),
+            F.array_size(F.array_distinct(hashes)) < F.array_size(hashes), _let(_let(ranked, positions), covered)
         ).otherwise(F.lit(0).cast("long"))
 
     def windows(w: Column) -> Column:
@@ -240,13 +234,14 @@ def with_verdicts(statistics: DataFrame, model: VoteModel, rules: Mapping[str, C
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass the base rules and are probably good, columns unchanged."""
-    rules = default_rules()
-    plain = docs.select(F.col(text).alias("text"))
-    model = fit_votes(with_statistics(plain), rules)
+    """The rows of ``docs`` that pass the base rules and are probably good, columns unchanged.
+
+    The rows are written with their statistics, so the texts are looked at a single time.
+    """
     everything = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
-    judged = with_verdicts(with_statistics(docs.select(everything, F.col(text).alias("text"))), model, rules)
-    return judged.where("kept").select("row.*")
+    statistics = stored(with_statistics(docs.select(everything, F.col(text).alias("text"))).drop("text"), "quality-documents")
+    rules = default_rules()
+    return with_verdicts(statistics, fit_votes(statistics, rules), rules).where("kept").select("row.*")
 
 
 def quality_verdicts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,9 +251,7 @@ def quality_verdicts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     are read a single time.
     """
     docs = read_table(spark, tables_dir, "documents")
-    path = scratch_path(spark, "quality-statistics")
-    with_statistics(docs.select("doc_id", "text")).drop("text").write.parquet(path)
-    statistics = spark.read.parquet(path)
+    statistics = stored(with_statistics(docs.select("doc_id", "text")).drop("text"), "quality-statistics")
     rules = default_rules()
     judged = with_verdicts(statistics, fit_votes(statistics, rules), rules)
     return judged.select(

@@ -53,3 +53,9 @@ def test_rejects_symbol_junk_and_keeps_prose(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == prose
     assert keep_good_documents(docs.limit(0)).count() == 0
+
+
+def test_statistics_of_the_filter_are_computed_once(spark):
+    docs = spark.createDataFrame([(i, "some words " * 60) for i in range(20)], "doc_id long, text string")
+    plan = keep_good_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64" not in plan and "split(" not in plan
