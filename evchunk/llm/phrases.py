@@ -18,6 +18,7 @@ its own; an empty table gives an empty result; extra columns are not read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -65,24 +66,23 @@ class Pairs(NamedTuple):
 def count_pairs(heads: np.ndarray, tails: np.ndarray, crowded_from: int = CROWDED) -> Pairs:
     """Count pairs of ranks tile by tile."""
     side = 1 << TILE_BITS
-    row, column = heads >> TILE_BITS, tails >> TILE_BITS
-    far = (row >= TILES) | (column >= TILES)
-    tile = np.where(far, 0, row * TILES + column).astype(np.uint16)
+    far = (heads >= side * TILES) | (tails >= side * TILES)
+    tile = np.where(far, 0, (heads >> TILE_BITS) * TILES + (tails >> TILE_BITS)).astype(np.uint16)
     crowded = np.bincount(tile[~far], minlength=TILES * TILES) >= crowded_from
     dense = crowded[tile] & ~far
-    cell = (heads & (side - 1)) * side + (tails & (side - 1))
-    which = np.empty(len(heads), dtype=np.int64)
+    which = np.empty(len(heads), dtype=np.int32)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     n = 0
     by_tile = np.flatnonzero(dense)
     by_tile = by_tile[np.argsort(tile[by_tile], kind="stable")]
     for at in np.split(by_tile, np.flatnonzero(np.diff(tile[by_tile])) + 1) if len(by_tile) else ():
-        counts = np.bincount(cell[at], minlength=side * side)
+        cell = (heads[at] & (side - 1)) * side + (tails[at] & (side - 1))
+        counts = np.bincount(cell, minlength=side * side)
         used = np.flatnonzero(counts)
-        number = np.empty(side * side, dtype=np.int64)
+        number = np.empty(side * side, dtype=np.int32)
         number[used] = np.arange(n, n + len(used))
-        which[at] = number[cell[at]]
-        top, left = row[at[0]] << TILE_BITS, column[at[0]] << TILE_BITS
+        which[at] = number[cell]
+        top, left = (int(ranks[at[0]]) & -side for ranks in (heads, tails))
         found.append((top + used // side, left + used % side, counts[used]))
         n += len(used)
     rest = np.flatnonzero(~dense)
@@ -100,6 +100,15 @@ def _array(values: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.array([values], pa.list_(kind))
 
 
+def _packed(ranks: np.ndarray) -> bytes:
+    """Ranks as 32-bit numbers, or as 64-bit ones where they need it."""
+    return ranks.astype(np.int32 if ranks.max(initial=0) < 1 << 31 else np.int64).tobytes()
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(packed, dtype=np.int64 if len(packed) == 8 * n else np.int32)
+
+
 def _word_chunk(chunk: int, lang: str, texts: list[bytes]) -> pa.RecordBatch:
     """Number the words of some texts; pieces end at punctuation, line ends and ends of texts."""
     plain = b"\n".join(texts).translate(FOLDED).replace(b"\n", b" " + BREAK + b" ")
@@ -140,9 +149,12 @@ def _word_chunks(chunk_bytes: int):
 
 
 def ranked(counted: DataFrame, *names: str) -> DataFrame:
-    """Add ``rank``, from 0 by falling ``count`` within each language; rows are numbered where they are."""
+    """Add ``rank``, from 0 by falling ``count`` within each language; rows are numbered where they are.
+
+    The rows are stored first, as dealing them out by range reads them twice.
+    """
     order = [F.col("lang"), F.col("count").desc(), *names]
-    sorted_rows = counted.repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_rows = stored(counted, "phrase-counts").repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = stored(sorted_rows.withColumn("_at", F.monotonically_increasing_id()), "phrase-units")
     part = F.shiftright("_at", 33)
     parts = numbered.groupBy("lang", part.alias("_part")).agg(F.min("_at").alias("_from"), F.count(F.lit(1)).alias("_rows"))
@@ -169,14 +181,16 @@ def _next_pairs(length: int, last: bool, crowded_from: int):
         rank_of = np.full(max(int(places.max(initial=0)), int(local.max(initial=0))) + 2, NOTHING, dtype=np.int64)
         rank_of[local] = rank
         phrase = rank_of[places]
-        words = phrase if length == 1 else np.frombuffer(chunks.column("words")[0].as_py(), dtype=np.int64)
+        words = phrase if length == 1 else _unpacked(chunks.column("words")[0].as_py(), len(places))
         after = np.full(len(words), NOTHING, dtype=np.int64)
         after[: max(0, len(words) - length)] = words[length:]
         both = np.flatnonzero((phrase >= 0) & (after >= 0))
         pairs = count_pairs(phrase[both], after[both], crowded_from)
-        longer = np.full(len(words), NOTHING, dtype=np.int32)
-        longer[both] = pairs.which
-        kept = [b"", b""] if last else [longer.tobytes(), words.tobytes()]
+        kept = [b"", b""]
+        if not last:
+            longer = np.full(len(words), NOTHING, dtype=np.int32)
+            longer[both] = pairs.which
+            kept = [longer.tobytes(), _packed(words)]
         columns = [chunks.column("chunk")[0].as_py(), chunks.column("lang")[0].as_py(), *kept]
         arrays = [pa.array([c], t) for c, t in zip(columns, schema.types)]
         return pa.Table.from_arrays([*arrays, *[_array(x, pa.int64()) for x in pairs[:3]]], schema=schema)
@@ -191,7 +205,9 @@ def _listed(chunks: DataFrame, *names: str) -> DataFrame:
 
 
 def _total(listed: DataFrame, least: int, *names: str) -> DataFrame:
-    return listed.groupBy("lang", *names).agg(F.sum("counts").alias("count")).where(F.col("count") >= least)
+    """Occurrences in all chunks.  The chunks' counts go straight to the shuffle: a second count in each task would
+    hold nearly as many entries as it gets."""
+    return listed.repartition("lang", *names).groupBy("lang", *names).agg(F.sum("counts").alias("count")).where(F.col("count") >= least)
 
 
 def frequent_phrases(
@@ -222,19 +238,19 @@ def frequent_phrases(
             "phrase-pairs",
         )
         listed, names = _listed(chunks, "heads", "tails"), ["heads", "tails"]
-        units = ranked(_total(listed, least, *names), *names)
+        units = _total(listed, least, *names)
+        if length + 1 < max_words:
+            units = ranked(units, *names)
         heads = phrases.select("lang", F.col("rank").alias("heads"), F.col("phrase").alias("_head"))
         tails = words.select("lang", F.col("rank").alias("tails"), F.col("phrase").alias("_tail"))
         phrases = stored(
             units.join(heads, ["lang", "heads"]).join(tails, ["lang", "tails"])
-            .select("lang", "rank", F.concat_ws(" ", "_head", "_tail").alias("phrase"), "count"),
+            .select(*[c for c in units.columns if c not in names], F.concat_ws(" ", "_head", "_tail").alias("phrase")),
             "phrases",
         )
         found.append(phrases.withColumn("n_words", F.lit(length + 1)))
-    everything = found[0]
-    for more in found[1:]:
-        everything = everything.union(more)
-    return everything.drop("rank"), sizes
+    everything = [f.select("lang", "phrase", "n_words", "count") for f in found]
+    return reduce(DataFrame.union, everything), sizes
 
 
 def _part(first: Column | int, length: Column) -> Column:

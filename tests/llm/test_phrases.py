@@ -75,3 +75,8 @@ def test_scores_beyond_64_bits(spark):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_ranks_beyond_32_bits_are_kept():
+    for ranks in ([-1, 0, 7], [-1, 1 << 40], []):
+        assert phrases._unpacked(phrases._packed(np.array(ranks, dtype=np.int64)), len(ranks)).tolist() == ranks
