@@ -37,8 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the texts, and decode them again for a digest that tells what was encoded."""
-    vocabulary = bpe.load_vocabulary(spark)
-    return bpe.token_digests(bpe.encoded(docs.select("doc_id", "text"), vocabulary), vocabulary, keep_ids=True)
+    return bpe.token_digests(docs, bpe.load_vocabulary(spark), keep_ids=True)
 
 
 STAGES = [
