@@ -5,8 +5,8 @@ correction lookup.  It selects events with one hard, well-measured wide jet and
 no leptons, splits them by the double-b tagger into pass and fail regions, and
 fills the (scale-corrected) jet mass per dataset and region.  Simulation is
 weighted by ``scale1fb`` times the trigger, pile-up and (in the pass region)
-tagger scale factors.  Everything is Spark expressions: the corrections become
-CASE expressions (their size is checked first), so the job is one scan, one
+tagger scale factors.  Everything is Spark expressions: the corrections are
+looked up in small tables (their size is checked first), so the job is one scan, one
 partial aggregation and one small shuffle.
 """
 

@@ -287,12 +287,12 @@ def quarantine_bad_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- append
 def write_long_store(records: DataFrame, path: str) -> str:
-    """Write long records as a store partitioned by dataset and column."""
+    """Write long records as a store partitioned by dataset and sorted by column."""
     return replace_table(records.sortWithinPartitions("dataset", "column", "chunkindex"), path, partition_by=LONG_PARTITIONS)
 
 
 def scan_long_store(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Scan a long store; naming columns prunes whole ``column`` partitions."""
+    """Scan a long store; naming columns skips the row groups of others."""
     where = F.col("column").isin(list(names)) if names else None
     return scan_store(spark, path, where=where)
 
