@@ -51,7 +51,10 @@ FOLDED = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\r\x0b\x0c\t", bytes(ran
 NOTHING = -1
 
 WORD_CHUNKS = "chunk long, lang string, places binary, words array<string>, counts array<long>"
-PAIR_CHUNKS = "chunk long, lang string, places binary, words binary, heads array<long>, tails array<long>, counts array<long>"
+#: A chunk of pairs is one row with ``places`` and ``words``, and one row for each distinct pair.  Flat rows are written and
+#: read a few thousand at a time; a list of all pairs of a chunk would have to be held whole.
+PAIR_CHUNKS = "chunk long, lang string, places binary, words binary, local int, heads long, tails long, counts long"
+PAIR_ROWS = 1 << 16
 
 
 class Pairs(NamedTuple):
@@ -170,7 +173,12 @@ def _next_pairs(length: int, last: bool, crowded_from: int):
     ``length`` 1 takes chunks of words.  Occurrences of phrases that have no rank are left out.
     """
     schema = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("words", pa.binary()),
-                        *[(c, pa.list_(pa.int64())) for c in ("heads", "tails", "counts")]])
+                        ("local", pa.int32()), *[(c, pa.int64()) for c in ("heads", "tails", "counts")]])
+
+    def rows(n: int, chunks: pa.Table, **columns: pa.Array) -> pa.Table:
+        """``n`` rows of a chunk; columns that are not given are null."""
+        columns |= {c: pa.repeat(chunks.column(c)[0], n) for c in ("chunk", "lang")}
+        return pa.table([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
 
     def run(key: tuple, chunks: pa.Table, ranks: pa.Table) -> pa.Table:
         if not chunks.num_rows:
@@ -186,21 +194,23 @@ def _next_pairs(length: int, last: bool, crowded_from: int):
         after[: max(0, len(words) - length)] = words[length:]
         both = np.flatnonzero((phrase >= 0) & (after >= 0))
         pairs = count_pairs(phrase[both], after[both], crowded_from)
-        kept = [b"", b""]
+        n = len(pairs.heads)
+        found = rows(n, chunks, local=pa.array(np.arange(n, dtype=np.int32)), heads=pa.array(pairs.heads),
+                     tails=pa.array(pairs.tails), counts=pa.array(pairs.counts))
+        parts = found.to_batches(max_chunksize=PAIR_ROWS)
         if not last:
             longer = np.full(len(words), NOTHING, dtype=np.int32)
             longer[both] = pairs.which
-            kept = [longer.tobytes(), _packed(words)]
-        columns = [chunks.column("chunk")[0].as_py(), chunks.column("lang")[0].as_py(), *kept]
-        arrays = [pa.array([c], t) for c, t in zip(columns, schema.types)]
-        return pa.Table.from_arrays([*arrays, *[_array(x, pa.int64()) for x in pairs[:3]]], schema=schema)
+            kept = {"places": longer.tobytes(), "words": _packed(words)}
+            parts += rows(1, chunks, **{c: pa.array([x], pa.binary()) for c, x in kept.items()}).to_batches()
+        return pa.Table.from_batches(parts, schema)
 
     return run
 
 
-def _listed(chunks: DataFrame, *names: str) -> DataFrame:
-    """One row for each entry of the chunks' own lists, ``local`` being its number there."""
-    entries = F.posexplode(F.arrays_zip(*names, "counts")).alias("local", "_entry")
+def _listed_words(chunks: DataFrame) -> DataFrame:
+    """One row for each entry of the chunks' own word lists, ``local`` being its number there."""
+    entries = F.posexplode(F.arrays_zip("words", "counts")).alias("local", "_entry")
     return chunks.select("chunk", "lang", entries).select("chunk", "lang", "local", "_entry.*")
 
 
@@ -223,8 +233,9 @@ def frequent_phrases(
         F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    chunks = stored(texts.mapInArrow(_word_chunks(chunk_bytes), WORD_CHUNKS), "phrase-words")
-    listed = _listed(chunks, "words")
+    chunks = stored(texts.mapInArrow(_word_chunks(chunk_bytes), WORD_CHUNKS), "phrase-words", "zstd")
+    listed = _listed_words(chunks)
+    chunks = chunks.select("chunk", "lang", "places")
     sizes = listed.groupBy("lang").agg(F.sum("counts").alias("n"))
     units = ranked(_total(listed, least, "words"), "words")
     words = units.select("lang", "rank", F.col("words").alias("phrase"), "count")
@@ -232,12 +243,12 @@ def frequent_phrases(
     for length in range(1, max_words):
         ranks = listed.join(units, ["lang", *names]).select(F.col("chunk").alias("of_chunk"), "local", "rank")
         pair_up = _next_pairs(length, length + 1 == max_words, crowded_from)
-        chunks = stored(
-            chunks.drop("counts", *(["words"] if length == 1 else ["heads", "tails"])).groupBy("chunk")
-            .cogroup(ranks.groupBy("of_chunk")).applyInArrow(pair_up, PAIR_CHUNKS),
-            "phrase-pairs",
+        counted = stored(
+            chunks.groupBy("chunk").cogroup(ranks.groupBy("of_chunk")).applyInArrow(pair_up, PAIR_CHUNKS), "phrase-pairs", "zstd"
         )
-        listed, names = _listed(chunks, "heads", "tails"), ["heads", "tails"]
+        names = ["heads", "tails"]
+        chunks = counted.where(F.col("places").isNotNull()).select("chunk", "lang", "places", "words")
+        listed = counted.where(F.col("local").isNotNull()).select("chunk", "lang", "local", *names, "counts")
         units = _total(listed, least, *names)
         if length + 1 < max_words:
             units = ranked(units, *names)
