@@ -6,7 +6,7 @@ counted by direct address, one cell for each pair; the pairs of all other tiles
 and counted in runs.  Frequent pairs are ranked in turn and take the place of words: a pair
 and the word after it are again a pair, which makes phrases of three words, and so on.
 
-Texts are cut into chunks of about ``CHUNK_BYTES``.  A chunk is kept as numbers into its own
+The texts of a language are cut into chunks of about ``CHUNK_BYTES``.  A chunk is kept as numbers into its own
 list of words or phrases, so only these lists, not every occurrence, are shuffled to learn
 the ranks, and no vocabulary is ever held in one place.
 
@@ -17,6 +17,7 @@ its own; an empty table gives an empty result; extra columns are not read.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -39,6 +40,8 @@ CONTAINED_PERCENT = 50
 NO_LANGUAGE = "und"
 
 CHUNK_BYTES = 8 << 20
+#: A task holds at most this many chunks' worth of texts while each language fills a chunk of its own.
+HELD_CHUNKS = 4
 #: Tiles of 1024 by 1024 pairs; one is crowded if it holds a sixteenth as many pairs as cells.
 TILE_BITS = 10
 CROWDED = 1 << (2 * TILE_BITS - 4)
@@ -132,18 +135,20 @@ def _word_chunk(chunk: int, lang: str, texts: list[bytes]) -> pa.RecordBatch:
 def _word_chunks(chunk_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
-        held = 0
+        held: Counter[str] = Counter()
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 data = text.as_py().encode()
                 waiting.setdefault(lang, []).append(data)
-                held += len(data)
-                if held >= chunk_bytes:
-                    for name, texts in waiting.items():
-                        yield _word_chunk(chunk, name, texts)
-                        chunk += 1
-                    waiting, held = {}, 0
+                held[lang] += len(data)
+                if held[lang] < chunk_bytes and held.total() >= HELD_CHUNKS * chunk_bytes:
+                    lang = max(held, key=held.get)
+                elif held[lang] < chunk_bytes:
+                    continue
+                held.pop(lang)
+                yield _word_chunk(chunk, lang, waiting.pop(lang))
+                chunk += 1
         for name, texts in waiting.items():
             yield _word_chunk(chunk, name, texts)
             chunk += 1
@@ -170,7 +175,8 @@ def ranked(counted: DataFrame, *names: str) -> DataFrame:
 def _next_pairs(length: int, last: bool, crowded_from: int):
     """Count, in one chunk, the ranked phrases of ``length`` words with the word after each.
 
-    ``length`` 1 takes chunks of words.  Occurrences of phrases that have no rank are left out.
+    ``length`` 1 takes chunks of words.  A longer phrase is only counted where both phrases of ``length`` words in it have a
+    rank, as it is never more frequent than they are.
     """
     schema = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("words", pa.binary()),
                         ("local", pa.int32()), *[(c, pa.int64()) for c in ("heads", "tails", "counts")]])
@@ -190,10 +196,8 @@ def _next_pairs(length: int, last: bool, crowded_from: int):
         rank_of[local] = rank
         phrase = rank_of[places]
         words = phrase if length == 1 else _unpacked(chunks.column("words")[0].as_py(), len(places))
-        after = np.full(len(words), NOTHING, dtype=np.int64)
-        after[: max(0, len(words) - length)] = words[length:]
-        both = np.flatnonzero((phrase >= 0) & (after >= 0))
-        pairs = count_pairs(phrase[both], after[both], crowded_from)
+        both = np.flatnonzero((phrase[:-1] >= 0) & (phrase[1:] >= 0))
+        pairs = count_pairs(phrase[both], words[both + length].astype(np.int64), crowded_from)
         n = len(pairs.heads)
         found = rows(n, chunks, local=pa.array(np.arange(n, dtype=np.int32)), heads=pa.array(pairs.heads),
                      tails=pa.array(pairs.tails), counts=pa.array(pairs.counts))
@@ -214,10 +218,15 @@ def _listed_words(chunks: DataFrame) -> DataFrame:
     return chunks.select("chunk", "lang", entries).select("chunk", "lang", "local", "_entry.*")
 
 
-def _total(listed: DataFrame, least: int, *names: str) -> DataFrame:
-    """Occurrences in all chunks.  The chunks' counts go straight to the shuffle: a second count in each task would
-    hold nearly as many entries as it gets."""
-    return listed.repartition("lang", *names).groupBy("lang", *names).agg(F.sum("counts").alias("count")).where(F.col("count") >= least)
+def _frequent_entries(listed: DataFrame, least: int, *names: str) -> DataFrame:
+    """The chunks' entries found ``least`` times in all chunks, with that ``count``; ``first`` marks one row of each.
+
+    An entry has one row for each chunk that holds it.  Keeping these rows leaves few to match with the ranks later.
+    """
+    everywhere = Window.partitionBy("lang", *names)
+    counted = listed.withColumn("count", F.sum("counts").over(everywhere)).withColumn("_least", F.min("chunk").over(everywhere))
+    frequent = counted.where(F.col("count") >= least).withColumn("first", F.col("chunk") == F.col("_least"))
+    return stored(frequent.drop("counts", "_least"), "phrase-entries", "zstd")
 
 
 def frequent_phrases(
@@ -237,11 +246,12 @@ def frequent_phrases(
     listed = _listed_words(chunks)
     chunks = chunks.select("chunk", "lang", "places")
     sizes = listed.groupBy("lang").agg(F.sum("counts").alias("n"))
-    units = ranked(_total(listed, least, "words"), "words")
+    entries = _frequent_entries(listed, least, "words")
+    units = ranked(entries.where("first").select("lang", "words", "count"), "words")
     words = units.select("lang", "rank", F.col("words").alias("phrase"), "count")
     phrases, found, names = words, [words.withColumn("n_words", F.lit(1))], ["words"]
     for length in range(1, max_words):
-        ranks = listed.join(units, ["lang", *names]).select(F.col("chunk").alias("of_chunk"), "local", "rank")
+        ranks = entries.join(units.drop("count"), ["lang", *names]).select(F.col("chunk").alias("of_chunk"), "local", "rank")
         pair_up = _next_pairs(length, length + 1 == max_words, crowded_from)
         counted = stored(
             chunks.groupBy("chunk").cogroup(ranks.groupBy("of_chunk")).applyInArrow(pair_up, PAIR_CHUNKS), "phrase-pairs", "zstd"
@@ -249,9 +259,13 @@ def frequent_phrases(
         names = ["heads", "tails"]
         chunks = counted.where(F.col("places").isNotNull()).select("chunk", "lang", "places", "words")
         listed = counted.where(F.col("local").isNotNull()).select("chunk", "lang", "local", *names, "counts")
-        units = _total(listed, least, *names)
         if length + 1 < max_words:
-            units = ranked(units, *names)
+            entries = _frequent_entries(listed, least, *names)
+            units = ranked(entries.where("first").select("lang", *names, "count"), *names)
+        else:
+            # Without a combine in each task, which would hold nearly as many entries as it gets.
+            totals = listed.repartition("lang", *names).groupBy("lang", *names).agg(F.sum("counts").alias("count"))
+            units = totals.where(F.col("count") >= least)
         heads = phrases.select("lang", F.col("rank").alias("heads"), F.col("phrase").alias("_head"))
         tails = words.select("lang", F.col("rank").alias("tails"), F.col("phrase").alias("_tail"))
         phrases = stored(
