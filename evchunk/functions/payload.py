@@ -69,6 +69,14 @@ def dtype_of(spark_type: T.DataType) -> str:
 
 
 
+def narrow_value(value: Column, dtype: str) -> Column:
+    """One value as a number that widens to what its payload holds: masks as signed bits, times as microseconds."""
+    if dtype == "uint64":
+        return unsigned_to_signed(value)
+    if dtype == "datetime64[us]":
+        return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), value)
+    return value
+
 
 def pack_array(arr, dtype: str) -> Column:
     """Payload struct for an array column whose elements have NumPy type ``dtype``."""
@@ -77,16 +85,8 @@ def pack_array(arr, dtype: str) -> Column:
     if dtype in FLOAT_DTYPES:
         doubles = F.transform(a, lambda x: x.cast("double"))
         longs = F.lit(None).cast("array<bigint>")
-    elif dtype == "datetime64[us]":
-        longs = F.transform(
-            a, lambda x: F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), x)
-        )
-        doubles = F.lit(None).cast("array<double>")
-    elif dtype == "uint64":
-        longs = F.transform(a, lambda x: unsigned_to_signed(x))
-        doubles = F.lit(None).cast("array<double>")
     else:
-        longs = F.transform(a, lambda x: x.cast("bigint"))
+        longs = F.transform(a, lambda x: narrow_value(x, dtype).cast("bigint"))
         doubles = F.lit(None).cast("array<double>")
     return F.struct(
         size.alias("size"),

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evchunk.operators import layouts
+from evchunk.operators.record_packing import pack_long
 from evchunk.plans.layout_jobs import round_trip_long, round_trip_nested
 
 EVENT_SCHEMA = "dataset string, chunkindex int, entry int, x float, k int, big bigint, mask decimal(20,0)"
@@ -97,3 +98,18 @@ def test_guard_names_chunk_and_column(spark):
     )
     with pytest.raises(Exception, match=r"dataset=d, chunkindex=0\) column n"):
         chunks.collect()
+
+
+def test_packing_in_batches_gives_the_same_records(spark):
+    events = _odd_events(spark).withColumn("t.0", F.expr("TIMESTAMP_NTZ'2026-06-01 00:00:00.000001'")).withColumn("on", F.col("k") > 1)
+    columns = ["x", "k", "big", "mask", "t.0", "on"]
+    dtypes = layouts.column_dtypes(events, columns)
+    want = layouts.melt_to_long(layouts.pack_chunks(events, columns), dtypes)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = pack_long(events.orderBy(F.rand(2)), dtypes)
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert pack_long(events.limit(0), dtypes).collect() == []
