@@ -67,7 +67,14 @@ def assign_chunks(
     clash = [c for c in events.columns if c in ("dataset", "chunkindex", "src_entry")]
     if clash:
         raise SchemaError(f"event columns {clash} clash with the names the store reserves")
-    offsets = checkpointed(chunk_offsets(files, events, n))
+    return label_events(spark, checkpointed(chunk_offsets(files, events, n)), events, n)
+
+
+def label_events(spark: SparkSession, offsets: DataFrame, events: DataFrame, n: int) -> DataFrame:
+    """Label the events of the files in ``offsets``, which names each one's dataset and first chunk.
+
+    ``offsets`` is read twice, so it must be stored; ``dense`` in it tells whether positions in a file have no gaps.
+    """
     summary = offsets.agg(
         F.count(F.lit(1)).alias("n_files"), F.coalesce(F.min(F.col("dense").cast("int")), F.lit(1)).alias("dense")
     ).first()
