@@ -5,6 +5,8 @@ common words crowd into a few square tiles of the table of all pairs.  A crowded
 counted by direct address, one cell for each pair; the pairs of all other tiles are sorted
 and counted in runs.  Frequent pairs are ranked in turn and take the place of words: a pair
 and the word after it are again a pair, which makes phrases of three words, and so on.
+Pairs are ranked within each chunk of text, by their counts in all texts, since outside the
+chunk the ranks of its words name a phrase.
 
 The texts of a language are cut into chunks of about ``CHUNK_BYTES``.  A chunk is kept as numbers into its own
 list of words or phrases, so only these lists, not every occurrence, are shuffled to learn
@@ -54,9 +56,9 @@ FOLDED = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\r\x0b\x0c\t", bytes(ran
 NOTHING = -1
 
 WORD_CHUNKS = "chunk long, lang string, places binary, words array<string>, counts array<long>"
-#: A chunk of pairs is one row with ``places`` and ``words``, and one row for each distinct pair.  Flat rows are written and
-#: read a few thousand at a time; a list of all pairs of a chunk would have to be held whole.
-PAIR_CHUNKS = "chunk long, lang string, places binary, words binary, local int, heads long, tails long, counts long"
+#: A chunk of pairs is one row with ``places`` and ``words``, and one row for each distinct pair, with the ranks of its words.
+#: Flat rows are written and read a few thousand at a time; a list of all pairs of a chunk would have to be held whole.
+PAIR_CHUNKS = "chunk long, lang string, places binary, words binary, local int, counts long"
 PAIR_ROWS = 1 << 16
 
 
@@ -172,25 +174,39 @@ def ranked(counted: DataFrame, *names: str) -> DataFrame:
     return numbered.withColumn("_part", part).join(starts, ["lang", "_part"]).select(*counted.columns, rank.alias("rank"))
 
 
+def _word_ranks(length: int) -> list[str]:
+    """Columns with the ranks of the words of a phrase."""
+    return [f"rank{i}" for i in range(length)]
+
+
+def _by_falling_count(counts: np.ndarray) -> np.ndarray:
+    """The rank of each count, from 0 for the largest."""
+    rank = np.empty(len(counts), dtype=np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    return rank
+
+
 def _next_pairs(length: int, last: bool, crowded_from: int):
-    """Count, in one chunk, the ranked phrases of ``length`` words with the word after each.
+    """Count, in one chunk, the frequent phrases of ``length`` words with the word after each.
 
-    ``length`` 1 takes chunks of words.  A longer phrase is only counted where both phrases of ``length`` words in it have a
-    rank, as it is never more frequent than they are.
+    ``length`` 1 takes chunks of words and their ranks, a greater one the counts of the phrases.  A longer phrase is only
+    counted where both phrases of ``length`` words in it are frequent, as it is never more frequent than they are.
     """
+    names = _word_ranks(length + 1)
     schema = pa.schema([("chunk", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("words", pa.binary()),
-                        ("local", pa.int32()), *[(c, pa.int64()) for c in ("heads", "tails", "counts")]])
+                        ("local", pa.int32()), *[(c, pa.int64()) for c in ("counts", *names)]])
 
     def rows(n: int, chunks: pa.Table, **columns: pa.Array) -> pa.Table:
         """``n`` rows of a chunk; columns that are not given are null."""
         columns |= {c: pa.repeat(chunks.column(c)[0], n) for c in ("chunk", "lang")}
         return pa.table([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
 
-    def run(key: tuple, chunks: pa.Table, ranks: pa.Table) -> pa.Table:
+    def run(key: tuple, chunks: pa.Table, frequent: pa.Table) -> pa.Table:
         if not chunks.num_rows:
             return schema.empty_table()
         places = np.frombuffer(chunks.column("places")[0].as_py(), dtype=np.int32)
-        local, rank = (ranks.column(c).to_numpy() for c in ("local", "rank"))
+        local = frequent.column("local").to_numpy()
+        rank = frequent.column("rank").to_numpy() if length == 1 else _by_falling_count(frequent.column("count").to_numpy())
         # The last entry stands for NOTHING.
         rank_of = np.full(max(int(places.max(initial=0)), int(local.max(initial=0))) + 2, NOTHING, dtype=np.int64)
         rank_of[local] = rank
@@ -199,8 +215,10 @@ def _next_pairs(length: int, last: bool, crowded_from: int):
         both = np.flatnonzero((phrase[:-1] >= 0) & (phrase[1:] >= 0))
         pairs = count_pairs(phrase[both], words[both + length].astype(np.int64), crowded_from)
         n = len(pairs.heads)
-        found = rows(n, chunks, local=pa.array(np.arange(n, dtype=np.int32)), heads=pa.array(pairs.heads),
-                     tails=pa.array(pairs.tails), counts=pa.array(pairs.counts))
+        one_place = np.empty(n, dtype=np.int64)
+        one_place[pairs.which] = both
+        word_ranks = {name: pa.array(words[one_place + i].astype(np.int64)) for i, name in enumerate(names)}
+        found = rows(n, chunks, local=pa.array(np.arange(n, dtype=np.int32)), counts=pa.array(pairs.counts), **word_ranks)
         parts = found.to_batches(max_chunksize=PAIR_ROWS)
         if not last:
             longer = np.full(len(words), NOTHING, dtype=np.int32)
@@ -221,7 +239,7 @@ def _listed_words(chunks: DataFrame) -> DataFrame:
 def _frequent_entries(listed: DataFrame, least: int, *names: str) -> DataFrame:
     """The chunks' entries found ``least`` times in all chunks, with that ``count``; ``first`` marks one row of each.
 
-    An entry has one row for each chunk that holds it.  Keeping these rows leaves few to match with the ranks later.
+    An entry has one row for each chunk that holds it, so that every chunk learns which of its own are frequent.
     """
     everywhere = Window.partitionBy("lang", *names)
     counted = listed.withColumn("count", F.sum("counts").over(everywhere)).withColumn("_least", F.min("chunk").over(everywhere))
@@ -248,29 +266,32 @@ def frequent_phrases(
     sizes = listed.groupBy("lang").agg(F.sum("counts").alias("n"))
     entries = _frequent_entries(listed, least, "words")
     units = ranked(entries.where("first").select("lang", "words", "count"), "words")
-    words = units.select("lang", "rank", F.col("words").alias("phrase"), "count")
-    phrases, found, names = words, [words.withColumn("n_words", F.lit(1))], ["words"]
+    words = units.select("lang", F.col("rank").alias("rank0"), F.col("words").alias("phrase"), "count")
+    phrases, found = words, [words.withColumn("n_words", F.lit(1))]
+    frequent = entries.join(units.drop("count"), ["lang", "words"]).select(F.col("chunk").alias("of_chunk"), "local", "rank")
     for length in range(1, max_words):
-        ranks = entries.join(units.drop("count"), ["lang", *names]).select(F.col("chunk").alias("of_chunk"), "local", "rank")
-        pair_up = _next_pairs(length, length + 1 == max_words, crowded_from)
+        last = length + 1 == max_words
+        names = _word_ranks(length + 1)
+        pair_up = _next_pairs(length, last, crowded_from)
+        schema = ", ".join([PAIR_CHUNKS, *[f"{name} long" for name in names]])
         counted = stored(
-            chunks.groupBy("chunk").cogroup(ranks.groupBy("of_chunk")).applyInArrow(pair_up, PAIR_CHUNKS), "phrase-pairs", "zstd"
+            chunks.groupBy("chunk").cogroup(frequent.groupBy("of_chunk")).applyInArrow(pair_up, schema), "phrase-pairs", "zstd"
         )
-        names = ["heads", "tails"]
         chunks = counted.where(F.col("places").isNotNull()).select("chunk", "lang", "places", "words")
         listed = counted.where(F.col("local").isNotNull()).select("chunk", "lang", "local", *names, "counts")
-        if length + 1 < max_words:
-            entries = _frequent_entries(listed, least, *names)
-            units = ranked(entries.where("first").select("lang", *names, "count"), *names)
-        else:
+        if last:
             # Without a combine in each task, which would hold nearly as many entries as it gets.
             totals = listed.repartition("lang", *names).groupBy("lang", *names).agg(F.sum("counts").alias("count"))
             units = totals.where(F.col("count") >= least)
-        heads = phrases.select("lang", F.col("rank").alias("heads"), F.col("phrase").alias("_head"))
-        tails = words.select("lang", F.col("rank").alias("tails"), F.col("phrase").alias("_tail"))
+        else:
+            entries = _frequent_entries(listed, least, *names)
+            units = entries.where("first").select("lang", *names, "count")
+            frequent = entries.select(F.col("chunk").alias("of_chunk"), "local", "count")
+        heads = phrases.select("lang", *names[:-1], F.col("phrase").alias("_head"))
+        tails = words.select("lang", F.col("rank0").alias(names[-1]), F.col("phrase").alias("_tail"))
         phrases = stored(
-            units.join(heads, ["lang", "heads"]).join(tails, ["lang", "tails"])
-            .select(*[c for c in units.columns if c not in names], F.concat_ws(" ", "_head", "_tail").alias("phrase")),
+            units.join(heads, ["lang", *names[:-1]]).join(tails, ["lang", names[-1]])
+            .select("lang", "count", *([] if last else names), F.concat_ws(" ", "_head", "_tail").alias("phrase")),
             "phrases",
         )
         found.append(phrases.withColumn("n_words", F.lit(length + 1)))

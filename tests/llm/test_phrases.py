@@ -80,3 +80,17 @@ def test_empty_table(spark):
 def test_ranks_beyond_32_bits_are_kept():
     for ranks in ([-1, 0, 7], [-1, 1 << 40], []):
         assert phrases._unpacked(phrases._packed(np.array(ranks, dtype=np.int64)), len(ranks)).tolist() == ranks
+
+
+def test_only_words_are_ranked_over_all_texts(spark, monkeypatch):
+    """Four words make a phrase by way of pairs and triples, which are never matched with ranks from elsewhere."""
+    ranked, calls = phrases.ranked, []
+    monkeypatch.setattr(phrases, "ranked", lambda counted, *names: calls.append(names) or ranked(counted, *names))
+    rows = [("en", "a b c d a b c e " * (i % 3 + 1)) for i in range(12)]
+    found, _ = phrases.frequent_phrases(spark.createDataFrame(rows, "lang string, text string"), 4, 10, chunk_bytes=60)
+    want = Counter()
+    for _, text in rows:
+        words = text.split()
+        want.update(" ".join(words[i : i + n]) for n in (1, 2, 3, 4) for i in range(len(words) - n + 1))
+    assert {r["phrase"]: r["count"] for r in found.collect()} == {p: n for p, n in want.items() if n >= 10}
+    assert calls == [("words",)]
