@@ -239,7 +239,7 @@ def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     The rows are written with their statistics, so the texts are looked at a single time.
     """
     everything = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
-    statistics = stored(with_statistics(docs.select(everything, F.col(text).alias("text"))).drop("text"), "quality-documents")
+    statistics = stored(with_statistics(docs.select(everything, F.col(text).alias("text"))).drop("text"), "quality-documents", "zstd")
     rules = default_rules()
     return with_verdicts(statistics, fit_votes(statistics, rules), rules).where("kept").select("row.*")
 

@@ -59,3 +59,9 @@ def test_statistics_of_the_filter_are_computed_once(spark):
     docs = spark.createDataFrame([(i, "some words " * 60) for i in range(20)], "doc_id long, text string")
     plan = keep_good_documents(docs)._jdf.queryExecution().executedPlan().toString()
     assert "xxhash64" not in plan and "split(" not in plan
+
+
+def test_texts_are_kept_in_a_dense_format_between_steps(spark):
+    docs = spark.createDataFrame([(i, "some words " * 60) for i in range(20)], "doc_id long, text string")
+    files = keep_good_documents(docs).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
