@@ -12,13 +12,16 @@ sets of similar size meet in at least one such cell.
 *Which of them are compared.*  For every set in a cell with company, shingles are also hashed
 into ``AXES`` groups whose counts make it a point in space.  The minima of two points' counts,
 summed, bound what the sets can have in common, and so does the upper corner of a box of
-points.  An R-tree over the points of a cell therefore finds all sets that may be near enough,
-and those are verified on the full sets.
+points.  An R-tree over the points of a cell therefore finds all sets that may be near enough.
+Of a pair so found, ``BITS`` finer groups are compared by whether they hold an odd number of
+shingles.  Each group where the sets disagree holds a shingle that only one of them has, so a
+pair with too many is dropped.  The rest are verified on the full sets.
 
 *How groups of copies stay cheap.*  Equal sets are one set from the start.  Each set is first
 compared with the one that, of all it meets, meets most others; that links a copied original to
 all its copies at once.  Only cells that still hold several classes are searched in full, cut
-into slices of ``SLICE`` sets, and never for links within a class.
+into slices of ``SLICE`` sets, and never for links within a class.  Near copies meet in many
+cells; of cells with the same sets, one is searched.
 
 Defined results for odd input: a text with fewer words than a shingle makes one shingle; a
 null text or one without words makes none and is linked with nothing; a null key is judged but
@@ -46,6 +49,7 @@ from evchunk.sources.tables import read_table
 SHINGLE_WORDS = 3
 PERCENT = 90
 AXES = 64
+BITS = 2048
 SLICE = 1024
 #: Boxes, or points, in a box of the tree.
 FAN = 16
@@ -169,6 +173,12 @@ class PointTree:
         return self.order[at]
 
 
+def odd_groups(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each of ``BITS`` groups of shingles: whether it holds an odd number of them."""
+    group = (hashes >> np.uint64(32)) & np.uint64(BITS - 1)
+    return np.packbits(np.bincount(group.astype(np.int64), minlength=BITS) & 1)
+
+
 class Members(NamedTuple):
     """Sets in cells, sorted by cell."""
 
@@ -178,11 +188,18 @@ class Members(NamedTuple):
     asks: np.ndarray
     size: np.ndarray
     point: np.ndarray
+    odd: np.ndarray
 
     def at(self, which: np.ndarray | slice) -> Members:
         return Members(*[column[which] for column in self])
 
 
+def _few_differ(a: Members, b: Members, percent: int) -> np.ndarray:
+    """Whether the groups that are odd in one set only leave room for a link."""
+    differing = np.bitwise_count(a.odd ^ b.odd).sum(axis=-1, dtype=np.int64)
+    return (100 + percent) * differing <= (100 - percent) * (a.size + b.size)
+
+
 def _pairs_in_cell(members: Members, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of an asking set and another of a different class that may be near enough."""
     asking, others = members.at(members.asks), members.at(~members.asks)
@@ -190,11 +207,13 @@ def _pairs_in_cell(members: Members, percent: int) -> tuple[np.ndarray, np.ndarr
         others = asking
     tree = PointTree(others.point, others.size)
     first, second = [members.node[:0]], [members.node[:0]]
-    for node, group, size, point in zip(asking.node, asking.group, asking.size, asking.point):
-        near = tree.near(point, size, percent)
-        found = others.node[near[others.group[near] != group]]
+    for i, node in enumerate(asking.node):
+        one = asking.at(i)
+        near = tree.near(one.point, one.size, percent)
+        near = near[others.group[near] != one.group]
         if others is asking:
-            found = found[found > node]
+            near = near[others.node[near] > node]
+        found = others.node[near[_few_differ(one, others.at(near), percent)]]
         first.append(np.full(len(found), node))
         second.append(found)
     return np.concatenate(first), np.concatenate(second)
@@ -202,16 +221,16 @@ def _pairs_in_cell(members: Members, percent: int) -> tuple[np.ndarray, np.ndarr
 
 def _candidates(percent: int):
     def members(batch: pa.RecordBatch) -> Members:
-        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in Members._fields[:-1]]
-        points = np.frombuffer(b"".join(batch.column("point").to_pylist()), dtype=np.uint32)
-        return Members(*columns, points.reshape(-1, AXES))
+        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in Members._fields[:-2]]
+        points, odd = (b"".join(batch.column(c).to_pylist()) for c in Members._fields[-2:])
+        return Members(*columns, np.frombuffer(points, np.uint32).reshape(-1, AXES), np.frombuffer(odd, np.uint64).reshape(-1, BITS // 64))
 
     def within(all_members: Members) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.concatenate(([True], all_members.cell[1:] != all_members.cell[:-1])))
         counts = np.diff(np.append(starts, len(all_members.cell)))
         a, b = (all_members.at(starts[counts == 2] + i) for i in (0, 1))
         common = np.minimum(a.point, b.point).sum(axis=1, dtype=np.int64)
-        close = ((100 + percent) * common >= percent * (a.size + b.size)) & (a.group != b.group)
+        close = ((100 + percent) * common >= percent * (a.size + b.size)) & (a.group != b.group) & _few_differ(a, b, percent)
         found = [(a.node[close], b.node[close])]
         for start, count in zip(starts[counts > 2], counts[counts > 2]):
             found.append(_pairs_in_cell(all_members.at(slice(start, start + count)), percent))
@@ -235,7 +254,9 @@ def _candidates(percent: int):
     return run
 
 
-def _verified(percent: int):
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The linked ones of some pairs; the shingles of ``a`` travel once for each pair, those of ``b`` once in all."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -245,23 +266,31 @@ def _verified(percent: int):
                 good.append((100 + percent) * common >= percent * (len(a) + len(b)))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    return run
+    # Two sets may have asked for each other.
+    once = pairs.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(F.max(F.struct("b", "a")).alias("pair"))
+    pairs = stored(once.select("pair.a", "pair.b"), "jaccard-pairs")
+    n_pairs = pairs.count()
+    of_a, of_b = (sets.select(F.col("node").alias(side), F.col("hashes").alias(f"of_{side}")) for side in ("a", "b"))
+    asked = of_a.join(checked_broadcast(pairs.sparkSession, pairs, n_pairs), "a")
+    answering = of_b.join(checked_broadcast(pairs.sparkSession, pairs.select("b").distinct(), n_pairs), "b", "left_semi")
+    return asked.join(answering, "b").mapInArrow(run, "a long, b long")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The shingles and the point of each wanted set, from the text of one document that has it."""
+    """The shingles, the point and the odd groups of each wanted set, from the text of one document that has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_hashes(t.as_py(), words) for t in batch.column("text")]
             points = [np.bincount((s & np.uint64(AXES - 1)).astype(np.int64), minlength=AXES).astype(np.uint32) for s in sets]
-            made = [pa.array([len(s) for s in sets], pa.int64()), *[pa.array([x.tobytes() for x in c], pa.binary()) for c in (sets, points)]]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), *made], names=["node", "size", "hashes", "point"])
+            odd = [odd_groups(s) for s in sets]
+            made = [pa.array([len(s) for s in sets], pa.int64()), *[pa.array([x.tobytes() for x in c], pa.binary()) for c in (sets, points, odd)]]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), *made], names=["node", "size", "hashes", "point", "odd"])
 
     asked = wanted.select("node", F.col("id").alias("_id"), "text_hash")
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_hash"))
     found = docs.join(checked_broadcast(docs.sparkSession, asked), same).select("node", "text")
-    return found.mapInArrow(run, "node long, size long, hashes binary, point binary").dropDuplicates(["node"])
+    return found.mapInArrow(run, "node long, size long, hashes binary, point binary, odd binary").dropDuplicates(["node"])
 
 
 def _with_best_connected(unsettled: DataFrame) -> DataFrame:
@@ -286,22 +315,29 @@ def _searched(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     low, high = F.least("_mine", "_other"), F.greatest("_mine", "_other")
     place = F.when(F.col("members") <= SLICE, F.col("cell")).otherwise(F.xxhash64("cell", low, high))
     members = rows.select(place.alias("cell"), "node", "group", (F.col("_mine") == low).alias("asks"))
-    with_points = members.join(sets.select("node", "size", "point"), "node").select(*Members._fields)
+    with_points = members.join(sets.select("node", "size", "point", "odd"), "node").select(*Members._fields)
     return with_points.repartition("cell").sortWithinPartitions("cell").mapInArrow(_candidates(percent), "a long, b long").distinct()
 
 
+def _unsettled(named: DataFrame) -> DataFrame:
+    """The cells with sets of several classes, and how many sets each has; one cell of those with the same sets."""
+    who = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"_who{i}") for i in (0, 1)]
+    counts = named.groupBy("cell").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.count(F.lit(1)).alias("members"), *who)
+    open_cells = counts.where("_low < _high").groupBy("members", "_who0", "_who1").agg(F.min("cell").alias("cell"))
+    return named.join(open_cells.select("cell", "members"), "cell")
+
+
 def set_links(shared: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``node, component`` for the sets linked with others, from the cells they share."""
-    contents = [sets.select(F.col("node").alias(side), F.col("hashes").alias(f"of_{side}")) for side in ("a", "b")]
     links = shared.sparkSession.createDataFrame([], "a long, b long")
     groups = shared.sparkSession.createDataFrame([], "node long, component long")
     for turn in range(FIRST_ROUNDS + 1):
         named = shared.join(groups, "node", "left").select("cell", "node", F.coalesce("component", "node").alias("group"))
-        counts = named.groupBy("cell").agg(F.min("group").alias("_low"), F.max("group").alias("_high"), F.count(F.lit(1)).alias("members"))
-        unsettled = stored(named.join(counts.where("_low < _high").select("cell", "members"), "cell"), "jaccard-unsettled")
+        unsettled = stored(_unsettled(named), "jaccard-unsettled")
+        # Classes only grow, so a settled cell stays settled.
+        shared = unsettled.select("cell", "node")
         pairs = _with_best_connected(unsettled) if turn < FIRST_ROUNDS else _searched(unsettled, sets, percent)
-        found = pairs.join(contents[0], "a").join(contents[1], "b").mapInArrow(_verified(percent), "a long, b long")
-        links = stored(found.union(links), "jaccard-links")
+        links = stored(_verified(pairs, sets, percent).union(links), "jaccard-links")
         groups = connected_components(links)
     return groups
 

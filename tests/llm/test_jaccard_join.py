@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from evchunk.llm import jaccard_join
 from evchunk.llm.jaccard_join import PointTree, cells, jaccard_classes, size_classes
@@ -83,6 +84,28 @@ def test_tree_finds_all_points_within_the_bound():
         assert sorted(tree.near(points[i], sizes[i], 90)) == want.tolist()
 
 
+def test_copies_that_differ_too_much_are_not_sent_to_be_verified(spark):
+    original = [f"w{i}" for i in range(300)]
+    texts = []
+    for copy in range(20):
+        words = list(original)
+        for i in range(3):
+            words[10 + 4 * (3 * copy + i)] = f"new{copy}-{i}"
+        texts.append(" ".join(words))
+    texts.append(texts[0] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    sets = jaccard_join._full_sets(docs, docs.select(F.col("id").alias("node"), "id", F.xxhash64("text").alias("text_hash")), 3)
+    in_one_cell = docs.selectExpr("7L AS cell", "id AS node", "id AS `group`", f"{len(texts)}L AS members")
+    found = {tuple(sorted(pair)) for pair in jaccard_join._searched(in_one_cell, sets, 90).collect()}
+    assert (0, 20) in found and len(found) < len(texts)
+
+
+def test_cells_with_the_same_sets_are_searched_once(spark):
+    rows = [(cell, node, node) for cell in (1, 2, 3) for node in (10, 11, 12)] + [(4, 10, 10), (4, 11, 11), (5, 10, 10), (5, 13, 10)]
+    left = jaccard_join._unsettled(spark.createDataFrame(rows, "cell long, node long, group long"))
+    assert sorted(map(tuple, left.select("cell", "node", "members").collect())) == [(1, 10, 3), (1, 11, 3), (1, 12, 3), (4, 10, 2), (4, 11, 2)]
+
+
 def test_missing_and_repeated_keys(spark):
     text = " ".join(map(str, range(40)))
     docs = spark.createDataFrame([(None, text), (None, text), (5, text + " 40"), (5, "other"), (5, None), (None, "alone")], "doc_id long, text string")
