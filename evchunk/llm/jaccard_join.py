@@ -6,8 +6,10 @@ components of those links.
 
 *Which documents meet.*  Linked sets differ in few shingles.  Shingles are hashed into one
 group more than that, so the two sets agree in all of some group.  Every set is listed under
-the contents of each of its groups, in the size class of its own and in the next, and linked
-sets of similar size meet in at least one such cell.
+the contents of each of its groups, in the size class of its own and, if larger sets linked
+with it may lie there, in the next.  Linked sets thus meet in at least one such cell.  Cells are
+many, so they are made from the texts where they are dealt out and never kept; only those with
+company are.
 
 *Which of them are compared.*  For every set in a cell with company, shingles are also hashed
 into ``AXES`` groups whose counts make it a point in space.  The minima of two points' counts,
@@ -15,7 +17,8 @@ summed, bound what the sets can have in common, and so does the upper corner of
 points.  An R-tree over the points of a cell therefore finds all sets that may be near enough.
 Of a pair so found, ``BITS`` finer groups are compared by whether they hold an odd number of
 shingles.  Each group where the sets disagree holds a shingle that only one of them has, so a
-pair with too many is dropped.  The rest are verified on the full sets.
+pair with too many is dropped.  The rest are verified on the full sets, made anew from the
+texts, which take less room than the hashes of their shingles.
 
 *How groups of copies stay cheap.*  Equal sets are one set from the start.  Each set is first
 compared with the one that, of all it meets, meets most others; that links a copied original to
@@ -37,7 +40,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,41 +57,59 @@ SLICE = 1024
 FAN = 16
 #: How often sets are compared with the best connected one they meet before cells are searched in full.
 FIRST_ROUNDS = 2
+#: Cells in one batch on their way to the shuffle.
+BATCH_CELLS = 1 << 18
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _scattered(values: np.ndarray) -> np.ndarray:
+    """Each number turned into one that looks random; different ones stay different."""
+    for shift in (32, 29, 32):
+        values = (values ^ (values >> np.uint64(shift))) * STEP
+    return values ^ (values >> np.uint64(32))
+
+
 def shingle_hashes(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of the word shingles; only ASCII letters are folded and only ASCII white space splits."""
     found = (text or "").encode().lower().split()
     if not found:
         return np.empty(0, dtype=np.uint64)
-    joined = b" ".join(found)
-    ends = np.cumsum([len(w) + 1 for w in found]) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    last = min(words, len(found)) - 1
-    digest = xxhash.xxh64_intdigest
-    spans = zip(starts[: len(found) - last].tolist(), ends[last:].tolist())
-    return np.unique(np.array([digest(joined[s:e]) for s, e in spans], dtype=np.uint64))
+    # Each byte, the space after a word included, gives a number for its value and place in the word; a word is their sum.
+    data = np.frombuffer(b" ".join([*found, b""]), dtype=np.uint8)
+    ends = np.flatnonzero(data == ord(" ")) + 1
+    starts = np.concatenate(([0], ends[:-1]))
+    place = np.arange(len(data)) - np.repeat(starts, ends - starts)
+    each = np.add.reduceat(_scattered((place * 256 + data + 1).astype(np.uint64)), starts)
+    length = min(words, len(found))
+    count = len(found) - length + 1
+    mixed = np.zeros(count, dtype=np.uint64)
+    for i in range(length):
+        mixed = _scattered(mixed) + each[i : i + count]
+    mixed = np.sort(_scattered(mixed))
+    return mixed[np.concatenate(([True], mixed[1:] != mixed[:-1]))]
 
 
 def size_classes(percent: int, largest: int = 1 << 40) -> np.ndarray:
     """Lower bounds of the size classes; sets of linked documents lie in the same class or in neighbouring ones."""
     bounds = [1]
     while bounds[-1] <= largest:
-        bounds.append(bounds[-1] * 100 // percent + 1)
+        # As wide as two steps between linked sizes: most sets then need no listing in the next class.
+        bounds.append((bounds[-1] * 100 // percent + 1) * 100 // percent + 1)
     return np.array(bounds)
 
 
 def cells(hashes: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
-    """The cells a set is listed in: one for each group of shingles, in two size classes."""
+    """The cells a set is listed in: one for each group of shingles, in one or two size classes."""
     own = int(np.searchsorted(bounds, len(hashes), side="right")) - 1
+    reaches_next = 100 * len(hashes) >= percent * int(bounds[own + 1])
     found = []
-    for size_class in (own, own + 1) if len(hashes) else ():
-        differing = (int(bounds[size_class + 1]) - 1) * (100 - percent) // percent
+    for size_class in range(own, own + 1 + reaches_next) if len(hashes) else ():
+        # The most shingles that only one of two linked sets has, if both are as large as the class allows.
+        differing = 2 * (int(bounds[size_class + 1]) - 1) * (100 - percent) // (100 + percent)
         if not differing:
             continue
         group = (hashes >> np.uint64(32)) % np.uint64(differing + 1)
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group)
         sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes[order])))
         ends = sums[np.searchsorted(group[order], np.arange(differing + 2))]
         names = np.arange(differing + 1, dtype=np.uint64) + np.uint64(size_class << 32)
@@ -97,39 +117,79 @@ def cells(hashes: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.empty(0, dtype=np.int64)
 
 
-def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row for each row ``id, text``: its set's size, digest and cells."""
-    bounds = size_classes(percent)
+def _digest(hashes: np.ndarray) -> bytes:
+    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
+
+
+def _names(digests: list[bytes]) -> np.ndarray:
+    """Half of each digest, by which sets are called while they look for company."""
+    return np.frombuffer(b"".join(digests), dtype=np.int64)[::2]
+
+
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """One row for each row ``id, text``: its set's size, digest and name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_hashes(t.as_py(), words) for t in batch.column("text")]
-            made = [
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array([cells(s, percent, bounds) for s in sets], pa.list_(pa.int64())),
-            ]
+            sizes, digests = [], []
+            for text in batch.column("text"):
+                hashes = shingle_hashes(text.as_py(), words)
+                sizes.append(len(hashes))
+                digests.append(_digest(hashes))
+            made = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(_names(digests))]
             kept = ["row", "id", "text_hash"]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], *made], names=[*kept, "n_shingles", "digest", "cells"])
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], *made], names=[*kept, "n_shingles", "digest", "name"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "id", F.xxhash64("text").alias("text_hash"), "text")
-    made = [F.lit(0).cast("long").alias("n_shingles"), F.lit(b"").alias("digest"), F.array().cast("array<long>").alias("cells")]
+    made = [F.lit(0).cast("long").alias("n_shingles"), F.lit(b"").alias("digest"), F.lit(0).cast("long").alias("name")]
     return rows.mapInArrow(run, rows.drop("text").select("*", *made).schema)
 
 
+def listed_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``cell, name`` for every cell of every set; of equal sets in a task, one is listed."""
+    bounds = size_classes(percent)
+
+    def listed(digests: list[bytes], found: list[np.ndarray]) -> pa.RecordBatch:
+        names = np.repeat(_names(digests), [len(c) for c in found])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(names)], names=["cell", "name"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
+        digests, found, waiting = [], [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                hashes = shingle_hashes(text.as_py(), words)
+                digest = _digest(hashes)
+                if digest in seen:
+                    continue
+                seen.add(digest)
+                digests.append(digest)
+                found.append(cells(hashes, percent, bounds))
+                waiting += len(found[-1])
+                if waiting >= BATCH_CELLS:
+                    yield listed(digests, found)
+                    digests, found, waiting = [], [], 0
+        if found:
+            yield listed(digests, found)
+
+    return docs.select("text").mapInArrow(run, "cell long, name long")
+
+
 def _with_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by cell, without those that are alone in theirs."""
+    """Rows sorted by cell and name, each once, without those that are alone in their cell."""
 
     def rows(which: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(cell[which]), pa.array(node[which])], names=["cell", "node"])
+        return pa.RecordBatch.from_arrays([pa.array(cell[which]), pa.array(name[which])], names=["cell", "name"])
 
-    cell = node = np.empty(0, dtype=np.int64)
+    cell = name = np.empty(0, dtype=np.int64)
     met_before = False
     for batch in batches:
         if not batch.num_rows:
             continue
         # The last row waits, as the next batch may bring it company.
-        cell, node = (np.concatenate((kept[-1:], batch.column(c).to_numpy())) for kept, c in ((cell, "cell"), (node, "node")))
+        cell, name = (np.concatenate((kept[-1:], batch.column(c).to_numpy())) for kept, c in ((cell, "cell"), (name, "name")))
+        new = np.concatenate(([True], (cell[1:] != cell[:-1]) | (name[1:] != name[:-1])))
+        cell, name = cell[new], name[new]
         equal = cell[1:] == cell[:-1]
         company = np.concatenate(([met_before], equal))
         met_before = bool(company[-1])
@@ -254,43 +314,50 @@ def _candidates(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The linked ones of some pairs; the shingles of ``a`` travel once for each pair, those of ``b`` once in all."""
+def _verified(pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The linked ones of some pairs; the text of ``a`` travels once for each pair, that of ``b`` once in all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, of_b = None, np.empty(0, dtype=np.uint64)
         for batch in batches:
             good = []
-            for a, b in zip(batch.column("of_a"), batch.column("of_b")):
-                a, b = (np.frombuffer(x.as_py(), dtype=np.uint64) for x in (a, b))
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                good.append((100 + percent) * common >= percent * (len(a) + len(b)))
+            for b, text_a, text_b in zip(batch.column("b").to_pylist(), batch.column("of_a"), batch.column("of_b")):
+                # Rows come sorted by b or nearly so, and many pairs may share one.
+                if b != last:
+                    last, of_b = b, shingle_hashes(text_b.as_py(), words)
+                of_a = shingle_hashes(text_a.as_py(), words)
+                common = len(np.intersect1d(of_a, of_b, assume_unique=True))
+                good.append((100 + percent) * common >= percent * (len(of_a) + len(of_b)))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     # Two sets may have asked for each other.
     once = pairs.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(F.max(F.struct("b", "a")).alias("pair"))
     pairs = stored(once.select("pair.a", "pair.b"), "jaccard-pairs")
     n_pairs = pairs.count()
-    of_a, of_b = (sets.select(F.col("node").alias(side), F.col("hashes").alias(f"of_{side}")) for side in ("a", "b"))
+    of_a, of_b = (sets.select(F.col("node").alias(side), F.col("text").alias(f"of_{side}")) for side in ("a", "b"))
     asked = of_a.join(checked_broadcast(pairs.sparkSession, pairs, n_pairs), "a")
     answering = of_b.join(checked_broadcast(pairs.sparkSession, pairs.select("b").distinct(), n_pairs), "b", "left_semi")
     return asked.join(answering, "b").mapInArrow(run, "a long, b long")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The shingles, the point and the odd groups of each wanted set, from the text of one document that has it."""
+    """The size, the point and the odd groups of each wanted set, and the text of one document that has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_hashes(t.as_py(), words) for t in batch.column("text")]
-            points = [np.bincount((s & np.uint64(AXES - 1)).astype(np.int64), minlength=AXES).astype(np.uint32) for s in sets]
-            odd = [odd_groups(s) for s in sets]
-            made = [pa.array([len(s) for s in sets], pa.int64()), *[pa.array([x.tobytes() for x in c], pa.binary()) for c in (sets, points, odd)]]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), *made], names=["node", "size", "hashes", "point", "odd"])
+            sizes, points, odd = [], [], []
+            for text in batch.column("text"):
+                hashes = shingle_hashes(text.as_py(), words)
+                sizes.append(len(hashes))
+                points.append(np.bincount((hashes & np.uint64(AXES - 1)).astype(np.int64), minlength=AXES).astype(np.uint32).tobytes())
+                odd.append(odd_groups(hashes).tobytes())
+            made = [pa.array(sizes, pa.int64()), pa.array(points, pa.binary()), pa.array(odd, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("text"), *made], names=["node", "text", "size", "point", "odd"])
 
     asked = wanted.select("node", F.col("id").alias("_id"), "text_hash")
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    found = docs.join(checked_broadcast(docs.sparkSession, asked), same).select("node", "text")
-    return found.mapInArrow(run, "node long, size long, hashes binary, point binary, odd binary").dropDuplicates(["node"])
+    found = docs.join(checked_broadcast(docs.sparkSession, asked), same).select("node", "text").dropDuplicates(["node"])
+    return found.mapInArrow(run, "node long, text string, size long, point binary, odd binary")
 
 
 def _with_best_connected(unsettled: DataFrame) -> DataFrame:
@@ -327,7 +394,7 @@ def _unsettled(named: DataFrame) -> DataFrame:
     return named.join(open_cells.select("cell", "members"), "cell")
 
 
-def set_links(shared: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+def set_links(shared: DataFrame, sets: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``node, component`` for the sets linked with others, from the cells they share."""
     links = shared.sparkSession.createDataFrame([], "a long, b long")
     groups = shared.sparkSession.createDataFrame([], "node long, component long")
@@ -337,7 +404,7 @@ def set_links(shared: DataFrame, sets: DataFrame, percent: int = PERCENT) -> Dat
         # Classes only grow, so a settled cell stays settled.
         shared = unsettled.select("cell", "node")
         pairs = _with_best_connected(unsettled) if turn < FIRST_ROUNDS else _searched(unsettled, sets, percent)
-        links = stored(_verified(pairs, sets, percent).union(links), "jaccard-links")
+        links = stored(_verified(pairs, sets, words, percent).union(links), "jaccard-links")
         groups = connected_components(links)
     return groups
 
@@ -348,19 +415,18 @@ def jaccard_classes(
     """One row per document: its key, ``n_shingles``, and ``component_id``, the smallest key of its class."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    marked = stored(shingle_sets(rows, words, percent), "jaccard-sets")
+    marked = stored(shingle_sets(rows, words), "jaccard-sets")
     distinct = stored(
-        marked.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("_first")),
+        marked.where("n_shingles > 0").groupBy("digest", "name").agg(F.min("row").alias("node"), F.min("id").alias("_first")),
         "jaccard-distinct",
     )
-    one_each = marked.join(distinct.select(F.col("node").alias("row")), "row", "left_semi")
-    listed = one_each.select(F.explode("cells").alias("cell"), F.col("row").alias("node"))
-    shared = stored(
-        listed.repartition("cell").sortWithinPartitions("cell").mapInArrow(_with_company, "cell long, node long"), "jaccard-cells"
-    )
+    listed = listed_sets(rows, words, percent).repartition("cell").sortWithinPartitions("cell", "name")
+    company = listed.mapInArrow(_with_company, "cell long, name long")
+    # Should two sets have one name, both are listed; whether they are linked is found by comparing them.
+    shared = stored(company.join(distinct.select("name", "node"), "name").select("cell", "node"), "jaccard-cells")
     wanted = marked.select(F.col("row").alias("node"), "id", "text_hash").join(shared.select("node").distinct(), "node", "left_semi")
-    sets = stored(_full_sets(rows, stored(wanted, "jaccard-wanted"), words), "jaccard-contents")
-    groups = set_links(shared, sets, percent)
+    sets = stored(_full_sets(rows, stored(wanted, "jaccard-wanted"), words), "jaccard-contents", "zstd")
+    groups = set_links(shared, sets, words, percent)
     named = distinct.join(groups, "node", "left").select("digest", "_first", F.coalesce("component", "node").alias("group"))
     names = named.groupBy("group").agg(F.min("_first").alias("component_id"))
     by_set = named.join(names, "group").select("digest", "component_id")

@@ -1,13 +1,17 @@
 """Classes compared with those of all pairs, on texts made up for the test."""
 
+import os
 import random
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from evchunk.llm import jaccard_join
 from evchunk.llm.jaccard_join import PointTree, cells, jaccard_classes, size_classes
+from evchunk.llm.storage import stored
 
 
 def shingles(text):
@@ -106,6 +110,34 @@ def test_cells_with_the_same_sets_are_searched_once(spark):
     assert sorted(map(tuple, left.select("cell", "node", "members").collect())) == [(1, 10, 3), (1, 11, 3), (1, 12, 3), (4, 10, 2), (4, 11, 2)]
 
 
+def test_tables_kept_on_disk_take_less_room_than_the_texts(spark, monkeypatch):
+    choose = random.Random(5)
+    texts = []
+    for _ in range(300):
+        words = [f"word{choose.randrange(2000)}" for _ in range(500)]
+        texts += [" ".join(words), " ".join([*words, "end"])]
+    kept = {}
+
+    def noted(df, name, *args):
+        table = stored(df, name, *args)
+        kept[name] = kept.get(name, 0) + sum(os.path.getsize(unquote(urlparse(f).path)) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", noted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    assert jaccard_classes(docs).where("component_id = doc_id - doc_id % 2").count() == len(texts)
+    assert sum(kept.values()) < sum(map(len, texts)), kept
+
+
+def test_a_set_listed_twice_is_no_company_for_itself():
+    rows = [(1, 5), (1, 5), (2, 5), (2, 6), (2, 6), (3, 7), (3, 7), (3, 8), (4, 9), (4, 9)]
+    for size in (1, 2, 3, 10):
+        parts = [rows[i : i + size] for i in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names=["cell", "name"]) for part in parts]
+        found = [tuple(row.values()) for batch in jaccard_join._with_company(iter(batches)) for row in batch.to_pylist()]
+        assert found == [(2, 5), (2, 6), (3, 7), (3, 8)]
+
+
 def test_missing_and_repeated_keys(spark):
     text = " ".join(map(str, range(40)))
     docs = spark.createDataFrame([(None, text), (None, text), (5, text + " 40"), (5, "other"), (5, None), (None, "alone")], "doc_id long, text string")
